@@ -42,6 +42,11 @@ class TableStore:
         writer.parquet(self.path(name))
         return self.read(name)
 
+    def replace_partitions(self, df: DataFrame, name: str, partition_by: list[str]) -> DataFrame:
+        """Idempotent append: replace the partitions ``df`` has rows for and keep the others."""
+        replace_partitions(df, self.path(name), partition_by)
+        return self.read(name)
+
     def append(self, df: DataFrame, name: str, schema: T.StructType) -> DataFrame:
         """Append ``df`` matched by column name and cast to ``schema``.
 
@@ -56,6 +61,16 @@ class TableStore:
         return self.read(name)
 
 
+def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Write ``df`` replacing only the partitions it holds rows for.
+
+    Re-writing the same partition (a re-run or a restart) replaces it instead
+    of adding its rows again, so appends keyed by partition are idempotent.
+    """
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy(*partition_by).parquet(path))
+
+
 def write_summary_csv(df: DataFrame, path: str, order_by: list, header: bool = True) -> None:
     """Write a small ordered report as one CSV file with a header and no index column.
 
