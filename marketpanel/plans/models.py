@@ -120,6 +120,7 @@ def elastic_net_cv_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def baseline_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose penalties by CV, refit on all rows, report errors and save the model."""
     data = ModelData(spark, data_dir)
+    expect_has_column(data.features, "date")
     chosen, model = data.chosen, data.refit
     data.save_model(model)
     insample = regression_metrics(last_fold(data.blocks, data.n_splits), LABEL_COLUMN,
