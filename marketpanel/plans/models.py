@@ -53,7 +53,9 @@ class ModelData:
 
     @cached_property
     def training(self) -> DataFrame:
-        return training_rows(self.gold)
+        """Complete rows, checkpointed: numbering reads them twice (counts and row numbers)."""
+        ensure_checkpoint_dir(self.spark)
+        return training_rows(self.gold).checkpoint(eager=True)
 
     @cached_property
     def blocks(self) -> DataFrame:
