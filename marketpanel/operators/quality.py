@@ -18,19 +18,29 @@ def _check(name: str, observed: Column, expected: str, passed: Column) -> Column
                     F.lit(expected).alias("expected"), passed.alias("passed"))
 
 
+def expect_min_rows(n: int = 500) -> Column:
+    """Check row: row count ≥ ``n`` (an aggregate; combine several checks in one ``agg`` pass)."""
+    rows = F.count(F.lit(1))
+    return _check("min_rows", rows, str(n), rows >= F.lit(n))
+
+
+def expect_not_null(col: str = "ticker") -> Column:
+    """Check row: number of NULLs in ``col`` is zero."""
+    nulls = F.count_if(F.col(col).isNull())
+    return _check(f"{col}_not_null", nulls, "0", nulls == F.lit(0))
+
+
+def expect_columns(df: DataFrame, names: list[str] = BAR_COLUMNS) -> Column:
+    """Check row: column names equal ``names`` in order (types not checked; no scan)."""
+    observed, expected = ",".join(df.columns), ",".join(names)
+    return _check("columns", F.lit(observed), expected, F.lit(observed == expected))
+
+
 def raw_checks(df: DataFrame, min_rows: int = 500, not_null: str = "ticker",
                columns: list[str] = BAR_COLUMNS) -> DataFrame:
-    """Row count ≥ ``min_rows``, no NULL in ``not_null``, exact column list in order."""
-    observed_cols = ",".join(df.columns)
-    expected_cols = ",".join(columns)
-    counts = df.agg(F.count(F.lit(1)).alias("n"),
-                    F.count_if(F.col(not_null).isNull()).alias("nulls"))
-    checks = F.array(
-        _check("min_rows", F.col("n"), str(min_rows), F.col("n") >= F.lit(min_rows)),
-        _check(f"{not_null}_not_null", F.col("nulls"), "0", F.col("nulls") == F.lit(0)),
-        _check("columns", F.lit(observed_cols), expected_cols, F.lit(observed_cols == expected_cols)),
-    )
-    return counts.select(F.inline(checks))
+    """Row count ≥ ``min_rows``, no NULL in ``not_null``, exact column list in order; one pass."""
+    checks = F.array(expect_min_rows(min_rows), expect_not_null(not_null), expect_columns(df, columns))
+    return df.agg(checks.alias("_checks")).select(F.inline("_checks"))
 
 
 def expect_has_column(df: DataFrame, name: str = "date") -> None:
