@@ -34,9 +34,10 @@ def _checkpoint(spark: SparkSession, data_dir: str, query: str) -> str:
 
 
 def streaming_raw(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ("response_id",),
-                  start: str = INGEST_START, end: str = INGEST_END) -> DataFrame:
+                  start: str = INGEST_START, end: str = INGEST_END,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw rows of streamed responses for the active universe (a stream-static semi-join)."""
-    responses = read_source_stream(spark, data_dir, "price_responses")
+    responses = read_source_stream(spark, data_dir, "price_responses", max_files_per_trigger)
     return ingest_prices(responses, read_source(spark, data_dir, "universe"), start, end, keep=keep)
 
 
@@ -47,11 +48,13 @@ def stream_ingest(raw_stream: DataFrame, table_path: str, checkpoint: str) -> No
     q.awaitTermination()
 
 
-def stream_ingest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_responses(spark: SparkSession, data_dir: str,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep ``raw.prices`` current from the response stream; returns the table."""
     store = TableStore(spark, f"{dataset_root(spark, data_dir)}/stream")
     path = store.path("raw.prices")
-    stream_ingest(streaming_raw(spark, data_dir), path, _checkpoint(spark, data_dir, "ingest"))
+    stream_ingest(streaming_raw(spark, data_dir, max_files_per_trigger=max_files_per_trigger), path,
+                  _checkpoint(spark, data_dir, "ingest"))
     return spark.read.parquet(path).select(*BAR_COLUMNS, "response_id")
 
 
@@ -87,12 +90,14 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, table_path: str, exists)
         batch.unpersist()
 
 
-def stream_bronze_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_bronze_upsert(spark: SparkSession, data_dir: str,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Upsert each streamed valid bar into ``bronze.prices`` keyed by (ticker, date); returns the table."""
     ensure_checkpoint_dir(spark)
     store = TableStore(spark, f"{dataset_root(spark, data_dir)}/stream")
     path = store.path("bronze.prices")
-    valid = streaming_raw(spark, data_dir, keep=()).filter(all_positive())
+    valid = streaming_raw(spark, data_dir, keep=(), max_files_per_trigger=max_files_per_trigger) \
+        .filter(all_positive())
 
     def each(batch: DataFrame, epoch: int) -> None:
         upsert_batch(spark, batch, path, lambda: store.exists("bronze.prices"))
@@ -112,11 +117,13 @@ def latest_key() -> Column:
         F.col("adj_close").isNotNull(), -F.col("adj_close"))
 
 
-def stream_latest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_bars(spark: SparkSession, data_dir: str,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Latest clean bar per ticker maintained as keyed streaming state; returns the snapshot."""
     store = TableStore(spark, f"{dataset_root(spark, data_dir)}/stream")
     path = store.path("snapshot.latest_bars")
-    valid = streaming_raw(spark, data_dir, keep=()).filter(all_positive())
+    valid = streaming_raw(spark, data_dir, keep=(), max_files_per_trigger=max_files_per_trigger) \
+        .filter(all_positive())
     best = valid.groupBy("ticker").agg(F.max(F.struct(latest_key().alias("k"), F.struct(*BAR_COLUMNS).alias("bar")))
                                        .alias("best"))
     snapshot = best.select("best.bar.*")

@@ -1,7 +1,9 @@
 """Vendor CSV parsing against a direct implementation of the rules; restarts and reruns of jobs."""
 
 import datetime as dt
+import glob
 import re
+import shutil
 import tempfile
 
 import pytest
@@ -159,3 +161,31 @@ def test_quality_gate_stops_the_job(spark, small_dir, monkeypatch):
     with pytest.raises(Exception, match="min_rows"):
         job.run()
     assert store.exists("raw.prices") and not store.exists("bronze.prices")
+
+
+@pytest.fixture(scope="module")
+def landing(spark, small_dir):
+    """A landing folder where the responses arrive as several files, in received_at order."""
+    root = tempfile.mkdtemp(prefix="landing-")
+    responses = read_source(spark, small_dir, "price_responses")
+    (responses.repartitionByRange(6, "received_at").sortWithinPartitions("received_at")
+              .write.parquet(f"{root}/price_responses.parquet"))
+    read_source(spark, small_dir, "universe").coalesce(1).write.parquet(f"{root}/universe_dir")
+    part = glob.glob(f"{root}/universe_dir/*.parquet")[0]
+    shutil.copy(part, f"{root}/universe.parquet")
+    return root
+
+
+def test_streaming_jobs_over_many_micro_batches(spark, small_dir, landing):
+    raw = ingest_prices(read_source(spark, small_dir, "price_responses"), read_source(spark, small_dir, "universe"),
+                        keep=("response_id",))
+    bronze = bronze_prices(raw.drop("response_id"))
+    got_raw = streams.stream_ingest_responses(spark, landing, max_files_per_trigger=1).collect()
+    assert sorted(map(tuple, got_raw), key=repr) == sorted(map(tuple, raw.collect()), key=repr)
+    got_bronze = streams.stream_bronze_upsert(spark, landing, max_files_per_trigger=1).collect()
+    assert sorted(map(tuple, got_bronze), key=repr) == sorted(map(tuple, bronze.collect()), key=repr)
+    latest = streams.stream_latest_bars(spark, landing, max_files_per_trigger=1).collect()
+    w = bronze.groupBy("ticker").agg(F.max("date").alias("date"))
+    want = bronze.join(w, ["ticker", "date"]).select("ticker", "date", "open", "high", "low", "close",
+                                                     "adj_close", "volume").collect()
+    assert sorted(map(tuple, latest), key=repr) == sorted(map(tuple, want), key=repr)
