@@ -79,14 +79,31 @@ def benchmark_momentum(silver: DataFrame, benchmark: str = BENCHMARK, periods: i
     return filled.select("date", momentum("_filled", periods).alias("spy_momentum_12m"))
 
 
+# Largest per-date series that is broadcast: about 400 years of sessions.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def join_small(df: DataFrame, small: DataFrame, on, how: str = "left",
+               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join ``small`` into ``df``, broadcasting it only when it is checked to be small.
+
+    The row count of ``small`` is measured first; above ``max_rows`` the join
+    falls back to a shuffle join, so ``df`` is never at risk from a side whose
+    size grew with the data.
+    """
+    if small.count() <= max_rows:
+        return df.join(F.broadcast(small), on, how)
+    return df.join(small, on, how)
+
+
 def join_benchmark(df: DataFrame, bench: DataFrame, on: str = "date") -> DataFrame:
     """Left join of a per-date benchmark series on the exact date (no nearest-date matching).
 
-    The benchmark series has at most one row per session, so its size is bounded
-    by the calendar, not by the data volume: it is broadcast and the securities
-    are never shuffled for this join.
+    The benchmark series has at most one row per session, so its size follows
+    the calendar, not the data volume; it is broadcast after a size check and
+    the securities are not shuffled for this join.
     """
-    return df.join(F.broadcast(bench), on, "left")
+    return join_small(df, bench, on, "left")
 
 
 def gold_panel(silver: DataFrame, benchmark: str = BENCHMARK, momentum_periods: int = HORIZON,
