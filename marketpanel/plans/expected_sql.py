@@ -1,4 +1,4 @@
-"""Reference SQL of the jobs whose results SQL can state exactly.
+"""Expected-result SQL of the jobs whose results SQL can state exactly.
 
 Each ``sql/<job>.sql`` file is DuckDB SQL over the landed tables registered as
 views under their own names. A file starting with ``-- uses: layers``

@@ -1,13 +1,13 @@
-"""Every job with reference SQL returns the same rows as DuckDB running that SQL."""
+"""Every job with expected-result SQL returns the same rows as DuckDB running that SQL."""
 
 import pytest
 
-from marketpanel.plans import feeds, incremental, layers, models, oracle, reports
+from marketpanel.plans import expected_sql, feeds, incremental, layers, models, reports
 from marketpanel.streaming import jobs as streams
 from tests.helpers import assert_same_rows, duck
 
 MODULES = [layers, reports, feeds, models, incremental, streams]
-NAMES = sorted(oracle.oracle_queries())
+NAMES = sorted(expected_sql.oracle_queries())
 # The core layers again on the copy of the tables with nulls, repeated rows and repeated keys.
 ODD_NAMES = ["ingest_raw_prices", "bronze_prices", "silver_prices", "gold_features", "gold_labels",
              "bar_revisions", "ticker_row_counts", "rejected_bars", "training_set", "time_series_folds"]
@@ -23,7 +23,7 @@ def job(name):
 def check(spark, data_dir, name):
     df = job(name)(spark, data_dir)
     con = duck(data_dir)
-    result = con.execute(oracle.oracle_sql(name))
+    result = con.execute(expected_sql.oracle_sql(name))
     assert df.columns == [c[0] for c in result.description]
     assert_same_rows(df.collect(), result.fetchall())
 

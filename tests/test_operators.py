@@ -13,11 +13,11 @@ from marketpanel.operators.explain import linear_shap, shap_importance
 from marketpanel.operators.metrics import regression_metrics
 from marketpanel.schemas import RAW_PRICES
 
-D0 = dt.date(2024, 1, 1)
+DAY0 = dt.date(2024, 1, 1)
 
 
 def day(i):
-    return D0 + dt.timedelta(days=i)
+    return DAY0 + dt.timedelta(days=i)
 
 
 def bars(spark, rows):
@@ -128,7 +128,7 @@ def test_elastic_net_closed_form_and_shap(spark):
     assert model.coefficients[0] == pytest.approx(1.4) and model.intercept == pytest.approx(1.8)
     m = regression_metrics(model.transform(df), "y", "prediction").first()
     assert m["mse"] == pytest.approx(0.72) and m["r2"] == pytest.approx(0.91)
-    shap = linear_shap(model, df.withColumn("ticker", F.lit("AAA")).withColumn("date", F.lit(D0)))
+    shap = linear_shap(model, df.withColumn("ticker", F.lit("AAA")).withColumn("date", F.lit(DAY0)))
     rows = shap.orderBy("phi_x").collect()
     assert [r["phi_x"] for r in rows] == pytest.approx([-2.8, -1.4, 0.0, 1.4, 2.8])
     assert all(r["base_value"] == pytest.approx(6.0) for r in rows)
