@@ -2,26 +2,15 @@
 
 import pytest
 
-from marketpanel.plans import expected_sql, feeds, incremental, layers, models, reports
-from marketpanel.streaming import jobs as streams
+from marketpanel.jobs import find
+from marketpanel.plans import expected_sql
 from tests.helpers import assert_same_rows, duck
 
-MODULES = [layers, reports, feeds, models, incremental, streams]
 NAMES = sorted(expected_sql.oracle_queries())
-# The core layers again on the copy of the tables with nulls, repeated rows and repeated keys.
-ODD_NAMES = ["ingest_raw_prices", "bronze_prices", "silver_prices", "gold_features", "gold_labels",
-             "bar_revisions", "ticker_row_counts", "rejected_bars", "training_set", "time_series_folds"]
-
-
-def job(name):
-    for m in MODULES:
-        if hasattr(m, name):
-            return getattr(m, name)
-    raise KeyError(name)
 
 
 def check(spark, data_dir, name):
-    df = job(name)(spark, data_dir)
+    df = find(name)(spark, data_dir)
     con = duck(data_dir)
     result = con.execute(expected_sql.oracle_sql(name))
     assert df.columns == [c[0] for c in result.description]
@@ -33,6 +22,7 @@ def test_matches_sql(spark, small_dir, name):
     check(spark, small_dir, name)
 
 
-@pytest.mark.parametrize("name", ODD_NAMES)
+@pytest.mark.parametrize("name", NAMES)
 def test_matches_sql_on_odd_rows(spark, data_root, name):
+    """The same on the copy of the tables with nulls, repeated rows and repeated keys."""
     check(spark, f"{data_root}/odd", name)
