@@ -32,8 +32,10 @@ def ticker_row_counts(raw: DataFrame) -> DataFrame:
 
 def universe_coverage(universe: DataFrame, responses: DataFrame, bronze: DataFrame) -> DataFrame:
     """Every universe row with its delivered bar count and its clean history span."""
+    # Counting one leaf of the nested bars lets the scan read only that leaf column.
+    dates = F.col("bars.date")
     delivered = responses.groupBy("ticker").agg(
-        F.sum(F.when(F.col("bars").isNotNull(), F.size("bars")).otherwise(0)).alias("delivered_bars"))
+        F.sum(F.when(dates.isNotNull(), F.size(dates)).otherwise(0)).alias("delivered_bars"))
     clean = bronze.groupBy("ticker").agg(
         F.count(F.lit(1)).alias("bronze_rows"), F.min("date").alias("first_date"),
         F.max("date").alias("last_date"))
