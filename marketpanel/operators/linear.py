@@ -151,30 +151,33 @@ def solve_elastic_net(m: Moments, alpha: float, l1_ratio: float) -> tuple[float,
         s = scale[live]
         gs = g[np.ix_(live, live)] / np.outer(s, s) / n
         cs = c[live] / s / n
-        best, best_v = None, np.zeros(len(live))
         q = len(live)
 
-        def scaled_objective(v):
-            return -cs @ v + 0.5 * v @ gs @ v + lam1 * np.sum(np.abs(v) / s) + 0.5 * lam2 * np.sum(v * v / (s * s))
+        def scaled_objective(v: np.ndarray) -> np.ndarray:
+            """Objective (less its constant) of each column of ``v``."""
+            return (-cs @ v + 0.5 * np.einsum("ik,ij,jk->k", v, gs, v)
+                    + lam1 * (np.abs(v) / s[:, None]).sum(0) + 0.5 * lam2 * ((v / s[:, None]) ** 2).sum(0))
 
-        best = scaled_objective(best_v)
+        best_v = np.zeros(q)
+        best = float(scaled_objective(best_v[:, None])[0])
         for size in range(1, q + 1):
+            signs = np.array(list(itertools.product((-1.0, 1.0), repeat=size))).T
             for active in itertools.combinations(range(q), size):
                 a = list(active)
                 mat = gs[np.ix_(a, a)] + lam2 * np.diag(1.0 / (s[a] ** 2))
                 try:
-                    inv = np.linalg.inv(mat)
+                    va = np.linalg.solve(mat, cs[a][:, None] - lam1 * signs / s[a][:, None])
                 except np.linalg.LinAlgError:
                     continue
-                for signs in itertools.product((-1.0, 1.0), repeat=size):
-                    sg = np.array(signs)
-                    va = inv @ (cs[a] - lam1 * sg / s[a])
-                    if np.all(sg * va > 0):
-                        v = np.zeros(q)
-                        v[a] = va
-                        val = scaled_objective(v)
-                        if val < best:
-                            best, best_v = val, v
+                ok = np.all(signs * va > 0, axis=0)
+                if not ok.any():
+                    continue
+                v = np.zeros((q, int(ok.sum())))
+                v[a, :] = va[:, ok]
+                vals = scaled_objective(v)
+                k = int(np.argmin(vals))
+                if vals[k] < best:
+                    best, best_v = float(vals[k]), v[:, k].copy()
         w[live] = best_v / s
     intercept = (m.shift_y + my) - (m.shift_x + mx) @ w
     return float(intercept), w
