@@ -189,3 +189,66 @@ def test_streaming_jobs_over_many_micro_batches(spark, small_dir, landing):
     want = bronze.join(w, ["ticker", "date"]).select("ticker", "date", "open", "high", "low", "close",
                                                      "adj_close", "volume").collect()
     assert sorted(map(tuple, latest), key=repr) == sorted(map(tuple, want), key=repr)
+
+
+def _preferred(rows):
+    """The bronze rule written out: valid rows, then per (ticker, date) the first by volume
+    descending and close, open, high, low, adj_close ascending with NULLs last."""
+    def positive(r):
+        return all(r[c] is not None and r[c] > 0 for c in ("volume", "close", "open", "high", "low"))
+
+    def key(r):
+        asc = [(r[c] is None, r[c] if r[c] is not None else 0.0) for c in ("close", "open", "high", "low", "adj_close")]
+        return (-r["volume"], *asc)
+
+    best = {}
+    for r in filter(positive, rows):
+        k = (r["ticker"], r["date"])
+        if k not in best or key(r) < key(best[k]):
+            best[k] = r
+    return best
+
+
+def _secondary_rows(spark, data_dir):
+    active = {r["ticker"] for r in read_source(spark, data_dir, "universe").filter("active").collect()}
+    rows = []
+    for f in read_source(spark, data_dir, "vendor_files").collect():
+        reason, _, parsed = parse_directly(f["content"])
+        if reason is None and f["ticker"] in active:
+            for p in parsed:
+                if p[0] is not None and dt.date(2013, 1, 1) <= p[0] < dt.date(2024, 10, 31):
+                    rows.append(dict(zip(BAR_COLUMNS, (*p, f["ticker"]))))
+    return rows
+
+
+def test_vendor_jobs_against_direct_rules(spark, small_dir):
+    from marketpanel.plans import feeds
+
+    want_rows = _secondary_rows(spark, small_dir)
+    got = feeds.ingest_vendor_files(spark, small_dir).collect()
+    assert sorted((tuple(r) for r in got), key=repr) == sorted(
+        (tuple(r[c] for c in BAR_COLUMNS) for r in want_rows), key=repr)
+
+    want_rejected = []
+    for f in read_source(spark, small_dir, "vendor_files").collect():
+        reason, bad, _ = parse_directly(f["content"])
+        if reason:
+            want_rejected.append((f["file_id"], f["ticker"], f["load_id"], reason, bad))
+    assert sorted(map(tuple, feeds.vendor_file_rejections(spark, small_dir).collect())) == sorted(want_rejected)
+
+    primary = [r.asDict() for r in ingest_prices(read_source(spark, small_dir, "price_responses"),
+                                                 read_source(spark, small_dir, "universe")).collect()]
+    merged = feeds.merge_feeds_raw(spark, small_dir)
+    assert merged.filter("source = 'secondary'").count() == len(want_rows)
+    assert merged.filter("source = 'primary'").count() == len(primary)
+    want_bronze = _preferred(primary + want_rows)
+    got_bronze = {(r["ticker"], r["date"]): tuple(r) for r in feeds.bronze_merged_feeds(spark, small_dir).collect()}
+    assert got_bronze == {k: tuple(v[c] for c in BAR_COLUMNS) for k, v in want_bronze.items()}
+
+    p_best, s_best = _preferred(primary), _preferred(want_rows)
+    want_conflicts = sorted(
+        (t, d, p_best[(t, d)]["close"], s_best[(t, d)]["close"], p_best[(t, d)]["adj_close"], s_best[(t, d)]["adj_close"])
+        for (t, d) in set(p_best) & set(s_best)
+        if p_best[(t, d)]["close"] != s_best[(t, d)]["close"] or p_best[(t, d)]["adj_close"] != s_best[(t, d)]["adj_close"])
+    got_conflicts = sorted(map(tuple, feeds.cross_feed_conflicts(spark, small_dir).collect()))
+    assert got_conflicts == want_conflicts
