@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from marketpanel.functions import all_positive
 from marketpanel.schemas import BAR_COLUMNS
-from marketpanel.session import dataset_root, ensure_checkpoint_dir
+from marketpanel.session import dataset_root
 from marketpanel.sources.feeds import read_source
 from marketpanel.sources.responses import ingest_prices
 from marketpanel.sources.tables import TableStore
@@ -80,10 +80,9 @@ def merge_loads(spark: SparkSession, data_dir: str, store: TableStore,
     ledger = "audit.bronze_loads"
     todo = pending_loads(spark, data_dir, store, ledger, loads_per_run)
     if todo:
-        ensure_checkpoint_dir(spark)
         valid = ingest_prices(_responses_of(spark, data_dir, todo),
                               read_source(spark, data_dir, "universe")).filter(all_positive())
-        upsert_batch(spark, valid, store.path("bronze.prices"), lambda: store.exists("bronze.prices"))
+        upsert_batch(spark, valid, store.path("bronze.prices"), lambda: store.exists("bronze.prices"), max(todo))
         _record(spark, store, ledger, todo)
     return todo
 

@@ -7,8 +7,9 @@ resumes from its last committed micro-batch:
 * raw ingest appends through the file sink, whose commit log makes each
   micro-batch land exactly once;
 * the bronze upsert merges each micro-batch into the keyed table, rewriting
-  only the month partitions the batch touches; the merge keeps the preferred
-  bar per key, so replaying a batch changes nothing;
+  only the month partitions the batch touches (staged beside the table, then
+  swapped in); the merge keeps the preferred bar per key, so replaying a
+  batch changes nothing;
 * the latest bar per ticker is a stateful aggregation (one state row per
   ticker) whose complete result replaces the snapshot table every batch.
 """
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from marketpanel.functions import all_positive
 from marketpanel.operators.clean import dedup_bars
 from marketpanel.schemas import BAR_COLUMNS, INGEST_END, INGEST_START
-from marketpanel.session import checkpoint_root, dataset_root, ensure_checkpoint_dir
+from marketpanel.session import checkpoint_root, dataset_root
 from marketpanel.sources.feeds import read_source
 from marketpanel.sources.responses import ingest_prices
 from marketpanel.sources.tables import TableStore
@@ -68,12 +69,20 @@ def merge_bars(existing: DataFrame | None, batch: DataFrame) -> DataFrame:
     return dedup_bars(rows)
 
 
-def upsert_batch(spark: SparkSession, batch: DataFrame, table_path: str, exists) -> None:
+def _delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder this job created itself."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+
+
+def upsert_batch(spark: SparkSession, batch: DataFrame, table_path: str, exists, batch_id: int = 0) -> None:
     """Merge one batch of valid bars into the month-partitioned keyed table.
 
     Only the months present in the batch are read and rewritten (dynamic
-    partition overwrite); the merged rows are checkpointed first, so the
-    partitions being replaced are not also being read.
+    partition overwrite). The merged months are first written to a staging
+    folder beside the table, so the partitions being replaced are not also
+    being read; the staging folder is removed once they are replaced.
     """
     batch = batch.withColumn("month", _month(F.col("date"))).persist()
     try:
@@ -83,9 +92,11 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, table_path: str, exists)
         existing = None
         if exists():
             existing = spark.read.parquet(table_path).filter(F.col("month").isin(months))
-        merged = merge_bars(existing, batch.select(*BAR_COLUMNS, "month")).checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-               .partitionBy("month").parquet(table_path))
+        staging = f"{table_path.rstrip('/')}_staging/batch={batch_id}"
+        merge_bars(existing, batch.select(*BAR_COLUMNS, "month")).write.mode("overwrite").parquet(staging)
+        (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+              .partitionBy("month").parquet(table_path))
+        _delete(spark, staging)
     finally:
         batch.unpersist()
 
@@ -93,14 +104,13 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, table_path: str, exists)
 def stream_bronze_upsert(spark: SparkSession, data_dir: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Upsert each streamed valid bar into ``bronze.prices`` keyed by (ticker, date); returns the table."""
-    ensure_checkpoint_dir(spark)
     store = TableStore(spark, f"{dataset_root(spark, data_dir)}/stream")
     path = store.path("bronze.prices")
     valid = streaming_raw(spark, data_dir, keep=(), max_files_per_trigger=max_files_per_trigger) \
         .filter(all_positive())
 
     def each(batch: DataFrame, epoch: int) -> None:
-        upsert_batch(spark, batch, path, lambda: store.exists("bronze.prices"))
+        upsert_batch(spark, batch, path, lambda: store.exists("bronze.prices"), epoch)
 
     q = (valid.writeStream.foreachBatch(each).option("checkpointLocation",
                                                      _checkpoint(spark, data_dir, "bronze_upsert"))
