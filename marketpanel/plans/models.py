@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marketpanel.operators.explain import linear_shap, shap_importance, shap_importance_by
 from marketpanel.operators.folds import last_fold, training_rows, with_blocks
-from marketpanel.operators.linear import LinearModel, elastic_net_cv, fit_elastic_net, total
+from marketpanel.operators.linear import LinearModel, elastic_net_cv, fit_elastic_net, solve_elastic_net, total
 from marketpanel.operators.metrics import error_aggs, regression_metrics
 from marketpanel.operators.quality import expect_has_column
 from marketpanel.plans.panel import PricePanel
@@ -72,9 +72,7 @@ class ModelData:
 
     @cached_property
     def refit(self) -> LinearModel:
-        grid, _, moments = self.cv
-        from marketpanel.operators.linear import solve_elastic_net
-
+        moments = self.cv[2]
         b, w = solve_elastic_net(total(moments, range(self.n_splits + 1)), self.chosen["alpha"],
                                  self.chosen["l1_ratio"])
         return LinearModel(list(FEATURE_COLUMNS), b, w,

@@ -15,7 +15,6 @@ from marketpanel.operators import returns as rets
 from marketpanel.operators.clean import enforce_types, reject_reason
 from marketpanel.operators.winsorize import collect_bounds, silver_prices as winsorized
 from marketpanel.plans.panel import PricePanel
-from marketpanel.schemas import LABEL_COLUMN
 from marketpanel.session import dataset_root
 from marketpanel.sources.tables import TableStore
 
@@ -176,7 +175,3 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     from marketpanel.plans.layers import NightlyJob
 
     return NightlyJob(spark, data_dir).run()["stage_counts"]
-
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in
-           ("DataFrame", "SparkSession", "F", "PricePanel", "TableStore", "LABEL_COLUMN")]
