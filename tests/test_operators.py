@@ -223,3 +223,19 @@ def test_boosted_trees_learn_a_planted_signal(spark):
     assert train_curve[-1] < train_curve[0]
     assert math.sqrt(min(res.curve)) < 0.5
     assert res.stopped_at == res.best_round + 5
+
+
+def test_a_larger_round_budget_repeats_the_leading_trees(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(400, 3))
+    y = x[:, 0] - 0.5 * x[:, 1] + rng.normal(0, 0.2, 400)
+    df = spark.createDataFrame([(float(a), float(b), float(c), float(t), i % 2)
+                                for (a, b, c), t, i in zip(x, y, range(400))],
+                               "a double, b double, c double, y double, block int")
+    data = boosting.assemble(df, ["a", "b", "c"]).cache()
+    train, valid = data.filter("block = 0"), data.filter("block = 1")
+    params = {"learning_rate": 0.1, "num_leaves": 8, "feature_fraction": 0.6,
+              "bagging_fraction": 0.7, "min_data_in_leaf": 5}
+    short = boosting.fit_gbt(train, params, 10, seed=7, label="y").evaluateEachIteration(valid, "squared")
+    long = boosting.fit_gbt(train, params, 20, seed=7, label="y").evaluateEachIteration(valid, "squared")
+    assert list(long[:10]) == pytest.approx(list(short), rel=1e-12)
