@@ -16,6 +16,7 @@ import base64
 import functools
 import json
 import re
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ REMEMBERED_LENGTH = 60
 
 _ODD_SPACE = re.compile(r" (?!\S)")
 _WORD_CUT = re.compile(r" (?=\S)")
+_LETTERS = re.compile(r"[^\W\d_]+")
 
 
 @functools.cache
@@ -96,23 +98,28 @@ class _WordIds(dict):
     ``lead`` is what stands before each word: nothing, or a space.
     """
 
-    def __init__(self, tokenizer: Tokenizer, lead: str, marks: dict[str, bytes] | None = None):
+    def __init__(self, tokenizer: Tokenizer, lead: str = "", bare: _WordIds | None = None):
         super().__init__()
-        self.tokenizer, self.lead, self.marks = tokenizer, lead, marks
+        self.tokenizer, self.lead, self.bare = tokenizer, lead, self if bare is None else bare
         self.spelling = str.maketrans({chr(b): c for b, c in byte_characters().items()})
 
     def _merged(self, spelled: str) -> bytes:
-        return np.array([t.id for t in self.tokenizer.model.tokenize(spelled)], "<u4").tobytes()
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(spelled)]).tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        if word.isalpha():  # one match of the split pattern
-            spelled = (self.lead + word).encode().decode("latin-1").translate(self.spelling)
-            ids = self._merged(spelled)
-        elif self.marks is not None and word[-1:] in (",", ".") and word[:-1].isalpha():
-            return self[word[:-1]] + self.marks[word[-1]]
+        stem = _LETTERS.match(word)
+        stem = stem.group() if stem else ""
+        line = word.find("\n")
+        if stem and stem.isalpha():  # one match of the split pattern, whatever follows
+            if len(stem) < len(word):
+                ids = self[stem] + self.bare[word[len(stem):]]
+            else:
+                ids = self._merged((self.lead + word).encode().decode("latin-1").translate(self.spelling))
+        elif line > 0 and word[line + 1:line + 2].isalpha() and not word[line - 1].isspace():
+            ids = self[word[:line]] + self.bare["\n"] + self.bare[word[line + 1:]]
         else:
             pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(self.lead + word)
-            ids = b"".join(self._merged(piece) for piece, _ in pieces)
+            ids = b"".join([self._merged(piece) for piece, _ in pieces])
         if len(word) <= REMEMBERED_LENGTH:
             if len(self) >= REMEMBERED_WORDS:
                 self.clear()
@@ -125,7 +132,7 @@ class TextEncoder:
 
     def __init__(self, path: str):
         tokenizer = load_tokenizer(path)
-        self.first = _WordIds(tokenizer, "")
+        self.first = _WordIds(tokenizer)
         self.later = _WordIds(tokenizer, " ", self.first)
 
     def encode(self, text: str) -> bytes:

@@ -45,17 +45,18 @@ def pack(tokens: np.ndarray, doc_ids: list, starts: list[int], width: int) -> by
     level = tokens.astype(np.uint16 if width <= 16 else np.uint32)
     planes, blocks, at = [], [], 0
     for shift in range(width - 1, -1, -1):
-        ones = (level >> shift) & 1 == 1
+        ones = (level & (1 << shift)).astype(bool)
         bits = np.packbits(ones)
-        counts = np.add.reduceat(ones, np.arange(0, len(ones), BLOCK_BITS), dtype=np.int64) if len(ones) else np.zeros(0, np.int64)
-        offsets = []
+        offsets, before, seen = [], [], 0
         for lo in range(0, len(bits), BLOCK_BITS // 8):
-            block = compressor.compress(bits[lo:lo + BLOCK_BITS // 8].tobytes())
+            part = bits[lo:lo + BLOCK_BITS // 8]
+            before.append(seen)
+            seen += int(np.bitwise_count(part).sum())
+            block = compressor.compress(part.tobytes())
             offsets.append((at, len(block)))
             blocks.append(block)
             at += len(block)
-        planes.append({"zeros": int(len(ones) - counts.sum()), "blocks": offsets,
-                       "ones": np.concatenate([[0], np.cumsum(counts)])[:-1].tolist() if len(counts) else []})
+        planes.append({"zeros": len(ones) - seen, "blocks": offsets, "ones": before})
         level = np.concatenate([level[~ones], level[ones]])
     documents = compressor.compress(
         np.array([-1 if d is None else d for d in doc_ids], "<i8").tobytes() + np.array(starts, "<i8").tobytes())
