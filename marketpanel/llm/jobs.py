@@ -102,5 +102,5 @@ def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages of 50 words that an earlier document has."""
     cut = repeated_passages.remove_repeats(read_documents(spark, data_dir).select("doc_id", "text"))
-    words = F.trim(F.regexp_replace(F.coalesce("kept_text", F.lit("")), BLANKS, " "))
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), BLANKS, " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))

@@ -18,8 +18,10 @@ import re
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketpanel.session import ensure_checkpoint_dir
 
@@ -68,6 +70,13 @@ class Passages:
         return least
 
 
+@F.arrow_udf(T.BinaryType())
+def _packed(texts: pa.Array) -> pa.Array:
+    """Texts compressed for a shuffle."""
+    pack = zstandard.ZstdCompressor(level=3).compress
+    return pa.array([pack(t.as_py()) if t.is_valid else None for t in texts], pa.binary())
+
+
 def _seed_runs(docs: DataFrame, window: int) -> DataFrame:
     """Rows ``(seed, extension, doc_id, start, n)``: ``n`` windows from ``start`` on elect the seed."""
     def runs(batches):
@@ -94,7 +103,7 @@ def _windows_of_seeds(docs: DataFrame, window: int) -> DataFrame:
     def windows(batches):
         for batch in batches:
             for doc_id, text, wanted in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
-                passages = Passages(text.as_py())
+                passages = Passages(zstandard.decompress(text.as_py()))
                 chosen = wanted.values.to_numpy(zero_copy_only=False).view(np.uint64)
                 starts = np.flatnonzero(np.isin(passages.seeds(window), chosen))
                 yield pa.RecordBatch.from_arrays(
@@ -111,53 +120,53 @@ def find_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     texts = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(
         F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
     runs = _seed_runs(texts, window)
-    # The first document of each extension, and whether the seed has other extensions or documents.
-    firsts = runs.groupBy("seed", "extension").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    firsts = firsts.withColumnRenamed("seed", "s").withColumnRenamed("extension", "e")
-    shared = firsts.groupBy("s").agg(F.min("e").alias("low"), F.max("e").alias("high"),
-                                     F.min("first_id").alias("a"), F.max("last_id").alias("b")).where("a < b")
-    copies = firsts.where("first_id < last_id")
-    whole = runs.join(copies, (F.col("seed") == F.col("s")) & (F.col("extension") == F.col("e"))).where(
-        "doc_id > first_id").select("doc_id", "start", "n")
-
-    mixed = firsts.join(shared.where("low < high").select("s"), "s")
-    wanted = mixed.groupBy(F.col("first_id").alias("doc_id")).agg(F.collect_set("s").alias("seeds"))
-    windows = _windows_of_seeds(texts.join(wanted, "doc_id").select("doc_id", "text", "seeds"), window).checkpoint()
-    owners = windows.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    single = windows.join(owners.where("first_id < last_id"), "key").where("doc_id > first_id").select(
-        "doc_id", "start", F.lit(1).alias("n"))
+    # Most seeds occur once; the rest of the work is on the others.
+    repeated = runs.groupBy("seed").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("seed")
+    shared = runs.join(repeated, "seed").checkpoint()
+
+    first = F.min("doc_id").alias("first_id")
+    firsts = shared.groupBy("seed", "extension").agg(first)
+    whole = shared.join(firsts, ["seed", "extension"]).where("doc_id > first_id").select("doc_id", "start", "n")
+
+    mixed = firsts.groupBy("seed").agg(F.count(F.lit(1)).alias("extensions")).where("extensions > 1").select("seed")
+    wanted = firsts.join(mixed, "seed").groupBy(F.col("first_id").alias("doc_id")).agg(
+        F.collect_set("seed").alias("seeds"))
+    packed = texts.select("doc_id", _packed("text").alias("text"))
+    windows = _windows_of_seeds(packed.join(wanted, "doc_id").select("doc_id", "text", "seeds"), window)
+    owners = windows.groupBy("key").agg(first)
+    single = windows.join(owners, "key").where("doc_id > first_id").select("doc_id", "start", F.lit(1).alias("n"))
     return whole.union(single)
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """Add ``n_words``, ``n_removed`` and ``kept_text`` to each document.
+    """Cut repeated passages out of ``text``, and add ``n_words`` and ``n_removed``.
 
     Words are removed that a window covers whose words also start in a document
     with a smaller ``doc_id``; windows are judged on the texts as they came in.
-    ``kept_text`` is the text without them, unchanged where nothing is removed;
-    a null text stays null and has no words. ``doc_id`` names a document: rows
-    that repeat it are treated alike, and rows without one stay as they are.
+    A text without repeats stays as it is; a null text stays null and has no
+    words. ``doc_id`` names a document: rows that repeat it are treated alike,
+    and rows without one stay as they are.
     """
     spans = find_repeats(docs, window).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("_spans"))
 
-    @F.arrow_udf("struct<n_words: long, n_removed: long, kept: binary>")
+    @F.arrow_udf("struct<n_words: long, n_removed: long, text: binary>")
     def cut(texts: pa.Array, repeats: pa.Array) -> pa.Array:
         rows = []
-        for text, found in zip(texts, repeats):
-            if not text.is_valid:
-                rows.append((0, 0, None))
-            elif not found.is_valid:
-                rows.append((len(text.as_py().split()), 0, text.as_py()))
+        for packed, found in zip(texts, repeats):
+            text = zstandard.decompress(packed.as_py()) if packed.is_valid else None
+            if text is None or not found.is_valid:
+                rows.append((len((text or b"").split()), 0, text))
             else:
-                rows.append(_without(text.as_py(), found.values, window))
+                rows.append(_without(text, found.values, window))
         words, removed, kept = zip(*rows) if rows else ((), (), ())
         return pa.StructArray.from_arrays([pa.array(words, pa.int64()), pa.array(removed, pa.int64()),
-                                           pa.array(kept, pa.binary())], names=["n_words", "n_removed", "kept"])
+                                           pa.array(kept, pa.binary())], names=["n_words", "n_removed", "text"])
 
-    joined = docs.drop("_spans").join(spans, "doc_id", "left")
-    done = joined.withColumn("_cut", cut(F.col("text").cast("binary"), "_spans"))
-    return done.withColumns({"n_words": F.col("_cut.n_words"), "n_removed": F.col("_cut.n_removed"),
-                             "kept_text": F.col("_cut.kept").cast("string")}).drop("_cut", "_spans")
+    columns = [c for c in docs.columns if c not in ("n_words", "n_removed")]
+    packed = docs.select(*columns).withColumn("text", _packed(F.col("text").cast("binary")))
+    done = packed.join(spans, "doc_id", "left").withColumn("_cut", cut("text", "_spans"))
+    return done.withColumn("text", F.col("_cut.text").cast("string")).select(
+        *columns, F.col("_cut.n_words").alias("n_words"), F.col("_cut.n_removed").alias("n_removed"))
 
 
 def _without(text: bytes, spans: pa.StructArray, window: int) -> tuple[int, int, bytes]:
