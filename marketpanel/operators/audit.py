@@ -131,8 +131,3 @@ def clipped_rows_report(bronze: DataFrame, bounds: dict, cols=PRICE_COLUMNS) ->
                  F.coalesce(hi_n, F.lit(0)).cast("bigint").alias(f"{c}__hi")]
     rows = ", ".join(f"'{c}', `{c}__lo`, `{c}__hi`" for c in cols)
     return bronze.agg(*aggs).selectExpr(f"stack({len(cols)}, {rows}) as (column_name, clipped_low, clipped_high)")
-
-
-def stage_bars(df: DataFrame) -> DataFrame:
-    """The canonical bar columns in order."""
-    return df.select(*BAR_COLUMNS)

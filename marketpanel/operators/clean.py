@@ -6,19 +6,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketpanel.functions import all_positive, dedup_order, first_failing, nan_to_null
+from marketpanel.functions import all_positive, dedup_order, first_failing, nan_to_null, round_volume
 from marketpanel.schemas import DEDUP_ORDER, POSITIVE_COLUMNS, RAW_PRICES
 
 
 def enforce_types(df: DataFrame, schema: T.StructType = RAW_PRICES) -> DataFrame:
     """Select the schema's columns by name, in order, cast to their types.
 
-    Doubles have NaN turned into NULL; under ANSI mode an unparsable value
-    fails the cast instead of becoming NULL.
+    Doubles have NaN turned into NULL, and fractions become whole numbers by
+    rounding half to even; under ANSI mode an unparsable value fails the cast
+    instead of becoming NULL.
     """
     cols = []
     for f in schema.fields:
-        c = F.col(f.name).cast(f.dataType)
+        c = F.col(f.name)
+        if isinstance(f.dataType, T.LongType) and isinstance(df.schema[f.name].dataType, (T.DoubleType, T.FloatType)):
+            c = round_volume(c)
+        c = c.cast(f.dataType)
         if isinstance(f.dataType, T.DoubleType):
             c = nan_to_null(c)
         cols.append(c.alias(f.name))

@@ -40,20 +40,6 @@ def with_filled(df: DataFrame, col: str = "adj_close", name: str = "_filled") ->
     return df.withColumn(name, forward_fill(col))
 
 
-def order_panel(df: DataFrame, keys=("ticker", "date")) -> DataFrame:
-    """Ticker-major, date-ascending order, for output. Inside jobs the window specifications
-    carry the order and no global sort is needed."""
-    return df.orderBy(*keys)
-
-
-def union_panels(dfs: list[DataFrame]) -> DataFrame:
-    """Concatenate separately sourced panels by column name, keeping duplicates."""
-    out = dfs[0]
-    for df in dfs[1:]:
-        out = out.unionByName(df)
-    return out
-
-
 def split_benchmark(df: DataFrame, benchmark: str = BENCHMARK) -> tuple[DataFrame, DataFrame]:
     """(benchmark rows, security rows). NULL tickers belong to neither."""
     return (df.filter(F.col("ticker") == benchmark), df.filter(F.col("ticker") != benchmark))

@@ -1,21 +1,18 @@
-"""Restartable load-by-load jobs: appending raw rows and merging bronze, with a durable ledger.
+"""Restartable jobs that take on what has landed since the last run.
 
-Both jobs take the primary vendor's loads in increasing ``load_id`` and skip
-the loads already recorded in their ledger table. Writes are idempotent, so a
-run that stops anywhere — after writing a load but before recording it — can
-simply be started again:
+Every run finds the deliveries (responses or files) that the table has not
+taken yet by an anti-join on their ids, so one that lands late for an old load is
+picked up like any other. Its rows and the list of ids it took become part of
+the table in one commit: a run that stops anywhere leaves the table as it was,
+and starting it again neither loses nor doubles rows.
 
-* raw rows are written into the table's ``load_id`` partition with dynamic
-  partition overwrite: writing a load again replaces it instead of adding it;
-* bronze merges keep the preferred bar per (ticker, date), and merging the
-  same rows twice gives the same table.
-
-``loads_per_run`` bounds how many pending loads one run takes on; the
-default takes all of them in one job.
+``loads_per_run`` bounds how many loads one run takes on; by default it takes all.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,71 +22,83 @@ from marketpanel.session import dataset_root
 from marketpanel.sources.feeds import read_source
 from marketpanel.sources.responses import ingest_prices
 from marketpanel.sources.tables import TableStore
-from marketpanel.streaming.jobs import upsert_batch
-
-
-def pending_loads(spark: SparkSession, data_dir: str, store: TableStore, ledger: str,
-                  loads_per_run: int | None = None) -> list[int]:
-    """Primary-vendor load ids not yet in ``ledger``, in increasing order."""
-    loads = read_source(spark, data_dir, "load_runs").filter(F.col("vendor") == "primary").select("load_id")
-    if store.exists(ledger):
-        loads = loads.join(store.read(ledger).select("load_id"), "load_id", "left_anti")
-    ordered = loads.orderBy("load_id")
-    if loads_per_run:
-        ordered = ordered.limit(loads_per_run)
-    return [r["load_id"] for r in ordered.collect()]
+from marketpanel.streaming.jobs import merge_months, month_parts
 
+TAKEN = "taken"
 
-def _record(spark: SparkSession, store: TableStore, ledger: str, load_ids: list[int]) -> None:
-    done = spark.createDataFrame([(i,) for i in load_ids], "load_id bigint") \
-                .withColumn("recorded_at", F.current_timestamp())
-    done.write.mode("append").parquet(store.path(ledger))
 
+def table_rows(store: TableStore, name: str) -> DataFrame:
+    """Rows of a table that also keeps the ids of the deliveries they came from."""
+    return store.spark.read.parquet(*(p for p in store.parts(name) if not p.endswith(TAKEN)))
 
-def _responses_of(spark: SparkSession, data_dir: str, load_ids: list[int]) -> DataFrame:
-    responses = read_source(spark, data_dir, "price_responses")
-    return responses.filter(F.col("load_id").isin(load_ids))
 
+def take_pending(store: TableStore, name: str, deliveries: DataFrame, key: str,
+                 loads_per_run: int | None = None) -> tuple[DataFrame, str] | None:
+    """Deliveries that the table has not taken, and the part folder that lists them; None if there are none.
 
-def ingest_loads(spark: SparkSession, data_dir: str, store: TableStore,
-                 loads_per_run: int | None = None) -> list[int]:
-    """One run: append the raw rows of pending loads and record them. Returns the loads taken."""
-    ledger = "audit.raw_loads"
-    todo = pending_loads(spark, data_dir, store, ledger, loads_per_run)
-    if todo:
-        rows = ingest_prices(_responses_of(spark, data_dir, todo), read_source(spark, data_dir, "universe"),
-                             keep=("response_id", "load_id"))
-        store.replace_partitions(rows, "raw.prices", ["load_id"])
-        _record(spark, store, ledger, todo)
-    return todo
+    The list is written first and read back, so what lands meanwhile waits for the next run.
+    """
+    spark = store.spark
+    pending = deliveries.select(key, "load_id")
+    lists = [p for p in store.parts(name) if p.endswith(TAKEN)]
+    if lists:
+        pending = pending.join(spark.read.parquet(*lists).select(key), key, "left_anti")
+    if loads_per_run:
+        first = pending.select("load_id").distinct().orderBy("load_id").limit(loads_per_run)
+        pending = pending.join(first, "load_id", "left_semi").select(key, "load_id")
+    part = f"{store.new_part(name)}-{TAKEN}"
+    pending.write.parquet(part)
+    taken = spark.read.parquet(part)
+    if taken.isEmpty():
+        return None
+    return deliveries.join(taken.select(key), key, "left_semi"), part
+
+
+def append_pending(store: TableStore, name: str, deliveries: DataFrame, key: str,
+                   to_rows: Callable[[DataFrame], DataFrame], loads_per_run: int | None = None) -> bool:
+    """One run: append the rows of pending deliveries. False when nothing was pending."""
+    found = take_pending(store, name, deliveries, key, loads_per_run)
+    if found is None:
+        return False
+    todo, taken = found
+    part = store.new_part(name)
+    to_rows(todo).write.parquet(part)
+    store.commit(name, [*store.parts(name), part, taken])
+    return True
+
+
+def ingest_pending(spark: SparkSession, data_dir: str, store: TableStore, loads_per_run: int | None = None) -> bool:
+    """One run of raw ingest: append every in-range bar of the pending responses."""
+    universe = read_source(spark, data_dir, "universe")
+    return append_pending(store, "raw.prices", read_source(spark, data_dir, "price_responses"), "response_id",
+                          lambda todo: ingest_prices(todo, universe, keep=("response_id", "load_id")), loads_per_run)
 
 
 def incremental_ingest(spark: SparkSession, data_dir: str, loads_per_run: int | None = None) -> DataFrame:
-    """Append landed responses to ``raw.prices`` load by load until none is pending; returns the table."""
+    """Append landed responses to ``raw.prices`` until none is pending; returns the table."""
     store = TableStore(spark, f"{dataset_root(spark, data_dir)}/incremental")
-    while ingest_loads(spark, data_dir, store, loads_per_run):
+    while ingest_pending(spark, data_dir, store, loads_per_run):
         pass
     if not store.exists("raw.prices"):
-        raise ValueError("no primary-vendor loads to ingest")
-    return store.read("raw.prices").select(*BAR_COLUMNS, "response_id")
+        raise ValueError("no responses to ingest")
+    return table_rows(store, "raw.prices").select(*BAR_COLUMNS, "response_id")
 
 
-def merge_loads(spark: SparkSession, data_dir: str, store: TableStore,
-                loads_per_run: int | None = None) -> list[int]:
-    """One run: merge the valid bars of pending loads into bronze and record them."""
-    ledger = "audit.bronze_loads"
-    todo = pending_loads(spark, data_dir, store, ledger, loads_per_run)
-    if todo:
-        valid = ingest_prices(_responses_of(spark, data_dir, todo),
-                              read_source(spark, data_dir, "universe")).filter(all_positive())
-        upsert_batch(spark, valid, store.path("bronze.prices"), lambda: store.exists("bronze.prices"), max(todo))
-        _record(spark, store, ledger, todo)
-    return todo
+def merge_pending(spark: SparkSession, data_dir: str, store: TableStore, loads_per_run: int | None = None) -> bool:
+    """One run of the bronze merge: merge the valid bars of pending responses into their months."""
+    name = "bronze.prices"
+    found = take_pending(store, name, read_source(spark, data_dir, "price_responses"), "response_id", loads_per_run)
+    if found is None:
+        return False
+    todo, taken = found
+    valid = ingest_prices(todo, read_source(spark, data_dir, "universe")).filter(all_positive())
+    merge_months(store, name, valid, also=[taken])
+    return True
 
 
 def merge_bronze_incremental(spark: SparkSession, data_dir: str, loads_per_run: int | None = None) -> DataFrame:
-    """Merge each load into the existing bronze table instead of rebuilding it; returns the table."""
+    """Merge new responses into the existing bronze table instead of rebuilding it; returns the table."""
     store = TableStore(spark, f"{dataset_root(spark, data_dir)}/incremental")
-    while merge_loads(spark, data_dir, store, loads_per_run):
+    while merge_pending(spark, data_dir, store, loads_per_run):
         pass
-    return store.read("bronze.prices").select(*BAR_COLUMNS)
+    return spark.read.parquet(*month_parts(store, "bronze.prices").values()).select(*BAR_COLUMNS)

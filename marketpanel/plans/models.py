@@ -187,8 +187,10 @@ def shap_importance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     data = ModelData(spark, data_dir)
     model = data.load_model()
     ranked = shap_importance(_shap(data, model), model.features)
-    write_summary_csv(ranked.select("feature", "mean_abs_shap"), data.store.path("reports.shap_baseline_summary"),
+    report = data.store.new_part("reports.shap_baseline_summary")
+    write_summary_csv(ranked.select("feature", "mean_abs_shap"), report,
                       [F.col("mean_abs_shap").desc(), F.col("feature")])
+    data.store.commit("reports.shap_baseline_summary", [report])
     return ranked
 
 

@@ -1,15 +1,20 @@
-"""The layered table store: ``<root>/<layer>/<table>`` Parquet folders.
-
-Writes replace a table whole (reruns never accumulate rows) or append with a
-declared schema. Reads return lazy DataFrames so that Catalyst can push filters
-and column pruning into the Parquet scan.
+"""The layered table store: ``<root>/<layer>/<table>`` folders of Parquet parts.
+
+Data is never overwritten. A job writes new part folders and then commits, in
+one rename, a small file that lists the parts of the table from then on. Readers
+resolve the latest list once, so a result that was read before keeps its files,
+a stopped run leaves the table as it was, and jobs that replace the same table at
+the same time both succeed; the later commit counts. Part folders that no list
+names any more can be removed by age with the storage's own life-cycle rules.
 """
 
 from __future__ import annotations
 
+import json
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 class TableStore:
@@ -23,52 +28,58 @@ class TableStore:
         layer, table = name.split(".")
         return f"{self.root}/{layer}/{table}"
 
+    def new_part(self, name: str) -> str:
+        """A folder for a new part, which belongs to the table once it is committed."""
+        return f"{self.path(name)}/{uuid.uuid4().hex}"
+
+    def _files(self, path: str):
+        jpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return jpath, jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _latest(self, name: str) -> str | None:
+        folder, fs = self._files(f"{self.path(name)}/_commits")
+        if not fs.exists(folder):
+            return None
+        names = [f.getPath().getName() for f in fs.listStatus(folder)]
+        return max((n for n in names if n.endswith(".json") and not n.startswith(".")), default=None)
+
+    def parts(self, name: str) -> list[str]:
+        """The part folders that the table has now."""
+        latest = self._latest(name)
+        if latest is None:
+            return []
+        lines = self.spark.read.text(f"{self.path(name)}/_commits/{latest}").collect()
+        return [f"{self.path(name)}/{part}" for part in json.loads(lines[0][0])]
+
+    def commit(self, name: str, parts: list[str]) -> None:
+        """Make the table consist of these part folders."""
+        latest = self._latest(name)
+        turn = max(time.time_ns(), int(latest.split("-")[0]) + 1 if latest else 0)
+        label = f"{turn:020d}-{uuid.uuid4().hex}.json"
+        target, fs = self._files(f"{self.path(name)}/_commits/{label}")
+        hidden, _ = self._files(f"{self.path(name)}/_commits/.{label}")
+        out = fs.create(hidden, False)
+        out.write(json.dumps([p.removeprefix(self.path(name) + "/") for p in parts]).encode())
+        out.close()
+        if not fs.rename(hidden, target):
+            raise OSError(f"cannot commit {name}")
+
     def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(jpath.suffix("/_SUCCESS")) or (
-            fs.exists(jpath) and len(fs.listStatus(jpath)) > 0)
+        return self._latest(name) is not None
 
     def read(self, name: str, columns: list[str] | None = None) -> DataFrame:
-        df = self.spark.read.parquet(self.path(name))
+        parts = self.parts(name)
+        if not parts:
+            raise ValueError(f"no table {name} below {self.root}")
+        df = self.spark.read.parquet(*parts)
         return df.select(*columns) if columns else df
 
-    def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Overwrite the table with ``df`` and return the stored rows."""
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
-        return self.read(name)
-
-    def replace_partitions(self, df: DataFrame, name: str, partition_by: list[str]) -> DataFrame:
-        """Idempotent append: replace the partitions ``df`` has rows for and keep the others."""
-        replace_partitions(df, self.path(name), partition_by)
-        return self.read(name)
-
-    def append(self, df: DataFrame, name: str, schema: T.StructType) -> DataFrame:
-        """Append ``df`` matched by column name and cast to ``schema``.
-
-        A missing column is an error; extra columns are dropped. Matching by
-        name means a feed with another column order cannot swap prices.
-        """
-        missing = [f.name for f in schema.fields if f.name not in df.columns]
-        if missing:
-            raise ValueError(f"cannot append to {name}: missing columns {missing}")
-        typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-        typed.write.mode("append").parquet(self.path(name))
-        return self.read(name)
-
-
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Write ``df`` replacing only the partitions it holds rows for.
-
-    Re-writing the same partition (a re-run or a restart) replaces it instead
-    of adding its rows again, so appends keyed by partition are idempotent.
-    """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by).parquet(path))
+    def replace(self, df: DataFrame, name: str) -> DataFrame:
+        """Make ``df`` the whole table and return the stored rows."""
+        part = self.new_part(name)
+        df.write.parquet(part)
+        self.commit(name, [part])
+        return self.spark.read.parquet(part)
 
 
 def write_summary_csv(df: DataFrame, path: str, order_by: list, header: bool = True) -> None:
@@ -77,5 +88,4 @@ def write_summary_csv(df: DataFrame, path: str, order_by: list, header: bool = T
     Only for reports with a bounded row count (one row per feature or per
     check): the rows are brought into a single partition to keep their order.
     """
-    (df.coalesce(1).sortWithinPartitions(*order_by)
-       .write.mode("overwrite").option("header", header).csv(path))
+    df.coalesce(1).sortWithinPartitions(*order_by).write.option("header", header).csv(path)

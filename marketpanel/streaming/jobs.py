@@ -7,8 +7,7 @@ resumes from its last committed micro-batch:
 * raw ingest appends through the file sink, whose commit log makes each
   micro-batch land exactly once;
 * the bronze upsert merges each micro-batch into the keyed table, rewriting
-  only the month partitions the batch touches (staged beside the table, then
-  swapped in); the merge keeps the preferred bar per key, so replaying a
+  only the months the batch touches and committing them at once; the merge keeps the preferred bar per key, so replaying a
   batch changes nothing;
 * the latest bar per ticker is a stateful aggregation (one state row per
   ticker) whose complete result replaces the snapshot table every batch.
@@ -69,34 +68,32 @@ def merge_bars(existing: DataFrame | None, batch: DataFrame) -> DataFrame:
     return dedup_bars(rows)
 
 
-def _delete(spark: SparkSession, path: str) -> None:
-    """Remove a folder this job created itself."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+def month_parts(store: TableStore, name: str) -> dict[str, str]:
+    """Part folder of each month of a keyed table."""
+    return {p.rsplit("month=", 1)[1]: p for p in store.parts(name) if "/month=" in p}
 
 
-def upsert_batch(spark: SparkSession, batch: DataFrame, table_path: str, exists, batch_id: int = 0) -> None:
-    """Merge one batch of valid bars into the month-partitioned keyed table.
+def merge_months(store: TableStore, name: str, batch: DataFrame, also: list[str] = ()) -> None:
+    """Merge one batch of valid bars into a keyed table with one part a month.
 
-    Only the months present in the batch are read and rewritten (dynamic
-    partition overwrite). The merged months are first written to a staging
-    folder beside the table, so the partitions being replaced are not also
-    being read; the staging folder is removed once they are replaced.
+    Only the months that the batch has are read and written anew; they take
+    effect, with the part folders in ``also``, in one commit.
     """
-    batch = batch.withColumn("month", _month(F.col("date"))).persist()
+    spark = store.spark
+    batch = batch.select(*BAR_COLUMNS, _month(F.col("date")).alias("month")).persist()
     try:
         months = [r["month"] for r in batch.select("month").distinct().collect()]
-        if not months:
-            return
+        stored = month_parts(store, name)
+        touched = [stored[m] for m in months if m in stored]
         existing = None
-        if exists():
-            existing = spark.read.parquet(table_path).filter(F.col("month").isin(months))
-        staging = f"{table_path.rstrip('/')}_staging/batch={batch_id}"
-        merge_bars(existing, batch.select(*BAR_COLUMNS, "month")).write.mode("overwrite").parquet(staging)
-        (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy("month").parquet(table_path))
-        _delete(spark, staging)
+        if touched:
+            existing = spark.read.parquet(*touched).withColumn("month", _month(F.col("date")))
+        part = store.new_part(name)
+        if months:
+            merge_bars(existing, batch).write.partitionBy("month").parquet(part)
+        merged = stored | {m: f"{part}/month={m}" for m in months}
+        rest = [p for p in store.parts(name) if "/month=" not in p]
+        store.commit(name, [*merged.values(), *rest, *also])
     finally:
         batch.unpersist()
 
@@ -105,18 +102,17 @@ def stream_bronze_upsert(spark: SparkSession, data_dir: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Upsert each streamed valid bar into ``bronze.prices`` keyed by (ticker, date); returns the table."""
     store = TableStore(spark, f"{dataset_root(spark, data_dir)}/stream")
-    path = store.path("bronze.prices")
     valid = streaming_raw(spark, data_dir, keep=(), max_files_per_trigger=max_files_per_trigger) \
         .filter(all_positive())
 
     def each(batch: DataFrame, epoch: int) -> None:
-        upsert_batch(spark, batch, path, lambda: store.exists("bronze.prices"), epoch)
+        merge_months(store, "bronze.prices", batch)
 
     q = (valid.writeStream.foreachBatch(each).option("checkpointLocation",
                                                      _checkpoint(spark, data_dir, "bronze_upsert"))
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    return spark.read.parquet(path).select(*BAR_COLUMNS)
+    return spark.read.parquet(*month_parts(store, "bronze.prices").values()).select(*BAR_COLUMNS)
 
 
 def latest_key() -> Column:
@@ -131,7 +127,6 @@ def stream_latest_bars(spark: SparkSession, data_dir: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Latest clean bar per ticker maintained as keyed streaming state; returns the snapshot."""
     store = TableStore(spark, f"{dataset_root(spark, data_dir)}/stream")
-    path = store.path("snapshot.latest_bars")
     valid = streaming_raw(spark, data_dir, keep=(), max_files_per_trigger=max_files_per_trigger) \
         .filter(all_positive())
     best = valid.groupBy("ticker").agg(F.max(F.struct(latest_key().alias("k"), F.struct(*BAR_COLUMNS).alias("bar")))
@@ -139,11 +134,11 @@ def stream_latest_bars(spark: SparkSession, data_dir: str,
     snapshot = best.select("best.bar.*")
 
     def each(batch: DataFrame, epoch: int) -> None:
-        batch.select("ticker", "date", "open", "high", "low", "close", "adj_close", "volume") \
-             .write.mode("overwrite").parquet(path)
+        store.replace(batch.select("ticker", "date", "open", "high", "low", "close", "adj_close", "volume"),
+                      "snapshot.latest_bars")
 
     q = (snapshot.writeStream.outputMode("complete").foreachBatch(each)
          .option("checkpointLocation", _checkpoint(spark, data_dir, "latest_bars"))
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    return spark.read.parquet(path)
+    return store.read("snapshot.latest_bars")

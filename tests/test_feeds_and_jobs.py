@@ -5,6 +5,7 @@ import glob
 import re
 import shutil
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from marketpanel.sources import vendor_csv
 from marketpanel.sources.feeds import read_source
 from marketpanel.sources.responses import ingest_prices
 from marketpanel.sources.tables import TableStore
+from marketpanel.streaming.jobs import month_parts
 from marketpanel.streaming import jobs as streams
 
 REQUIRED = {"date": "date", "open": "open", "high": "high", "low": "low", "close": "close",
@@ -25,7 +27,7 @@ REQUIRED = {"date": "date", "open": "open", "high": "high", "low": "low", "close
 def parse_directly(content):
     """The CSV rules written out plainly: (reason, bad_lines, rows)."""
     text = content[1:] if content.startswith("﻿") else content
-    lines = re.split(r"\r?\n", text)
+    lines = [x for x in re.split(r"\r?\n", text) if x.strip()] or [""]
     header = [h.strip().lower() for h in lines[0].split(",")]
     pos = {c: header.index(n) if n in header else None for c, n in REQUIRED.items()}
     if any(p is None for p in pos.values()):
@@ -47,9 +49,9 @@ def parse_directly(content):
                 except (AssertionError, ValueError):
                     line_bad = True
             else:
-                try:
+                if re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", raw):
                     vals[c] = float(raw)
-                except ValueError:
+                else:
                     line_bad = True
         bad += line_bad
         if vals.get("volume") is not None:
@@ -62,6 +64,10 @@ def parse_directly(content):
 
 # Made-up vendor files for the test, each exercising one rule of the format.
 FILES = [
+    "\n \nDate,Open,High,Low,Close,Adj Close,Volume\n2024-01-02,1,2,1,1.5,1.5,13.5\n",
+    "Date,Open,High,Low,Close,Adj Close,Volume\n2024-01-02,12.5d,2,1,1.5,1.5,10\n",
+    "Date,Open,High,Low,Close,Adj Close,Volume\n2024-01-02,0x1p3,2,1,1.5,1.5,10\n",
+    "Date,Open,High,Low,Close,Adj Close,Volume\n2024-01-02,1,2,1,1.5,1.5,Infinity\n",
     "﻿Date,Open,High,Low,Close,Adj Close,Volume,Dividends\r\n2024-01-02,1,2,0.5,1.5,1.4,100,0.0\r\n"
     "2024-01-02,1,2,0.5,1.5,1.4,100,0.0\r\n\r\n",
     " date , close,high,low,open,volume ,ADJ CLOSE\n2024-10-25 00:00:00+08:00,5,6,4,5.5,12.5,5\n"
@@ -102,32 +108,69 @@ def test_vendor_rules_on_delivered_files(spark, small_dir):
     check_files(spark, contents)
 
 
-def test_incremental_ingest_survives_stops(spark, small_dir):
-    store = TableStore(spark, tempfile.mkdtemp(prefix="incremental-"))
-    first = incremental.ingest_loads(spark, small_dir, store, loads_per_run=3)
-    assert len(first) == 3
-    # A run that wrote its next load but stopped before recording it.
-    pending = incremental.pending_loads(spark, small_dir, store, "audit.raw_loads", 1)
-    responses = read_source(spark, small_dir, "price_responses").filter(F.col("load_id").isin(pending))
-    partial = ingest_prices(responses, read_source(spark, small_dir, "universe"), keep=("response_id", "load_id"))
-    store.replace_partitions(partial, "raw.prices", ["load_id"])
-    while incremental.ingest_loads(spark, small_dir, store, loads_per_run=7):
-        pass
-    assert incremental.ingest_loads(spark, small_dir, store) == []
-    got = store.read("raw.prices").select(*BAR_COLUMNS, "response_id").collect()
-    want = ingest_prices(read_source(spark, small_dir, "price_responses"), read_source(spark, small_dir, "universe"),
-                         keep=("response_id",)).collect()
+def landed_part(spark, source, responses):
+    """A folder with some of the delivered responses and the universe."""
+    folder = tempfile.mkdtemp(prefix="landing-")
+    responses.write.parquet(f"{folder}/price_responses.parquet")
+    read_source(spark, source, "universe").write.parquet(f"{folder}/universe.parquet")
+    return folder
+
+
+def same_rows(got, want):
     assert sorted(map(tuple, got), key=str) == sorted(map(tuple, want), key=str)
 
 
-def test_bronze_merge_matches_rebuild_in_any_order(spark, small_dir):
+def raw_rows(spark, folder, keep=()):
+    return ingest_prices(read_source(spark, folder, "price_responses"), read_source(spark, folder, "universe"), keep=keep)
+
+
+def test_incremental_jobs_take_late_responses_once(spark, small_dir):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="incremental-"))
+    everything = read_source(spark, small_dir, "price_responses")
+    early = landed_part(spark, small_dir, everything.where("response_id % 5 <> 0"))
+    for step in (incremental.ingest_pending, incremental.merge_pending):
+        assert step(spark, early, store, loads_per_run=3)
+        while step(spark, early, store, loads_per_run=20):
+            pass
+        # Responses of loads that were taken before land only now.
+        assert step(spark, small_dir, store)
+        assert not step(spark, small_dir, store)
+    same_rows(incremental.table_rows(store, "raw.prices").select(*BAR_COLUMNS, "response_id").collect(),
+              raw_rows(spark, small_dir, keep=("response_id",)).collect())
+    months = month_parts(store, "bronze.prices").values()
+    same_rows(spark.read.parquet(*months).select(*BAR_COLUMNS).collect(),
+              bronze_prices(raw_rows(spark, small_dir)).collect())
+
+
+@pytest.mark.parametrize("stop", ["new_part", "commit"])
+def test_bronze_merge_survives_a_stop(spark, small_dir, monkeypatch, stop):
     store = TableStore(spark, tempfile.mkdtemp(prefix="merge-"))
-    while incremental.merge_loads(spark, small_dir, store, loads_per_run=11):
-        pass
-    got = store.read("bronze.prices").select(*BAR_COLUMNS).collect()
-    raw = ingest_prices(read_source(spark, small_dir, "price_responses"), read_source(spark, small_dir, "universe"))
-    want = bronze_prices(raw).collect()
-    assert sorted(map(tuple, got), key=str) == sorted(map(tuple, want), key=str)
+    assert incremental.merge_pending(spark, small_dir, store, loads_per_run=4)
+    before = store.parts("bronze.prices")
+
+    def stopped(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(store, stop, stopped)
+        with pytest.raises(KeyboardInterrupt):
+            incremental.merge_pending(spark, small_dir, store)
+    assert store.parts("bronze.prices") == before
+    assert incremental.merge_pending(spark, small_dir, store)
+    months = month_parts(store, "bronze.prices").values()
+    same_rows(spark.read.parquet(*months).select(*BAR_COLUMNS).collect(),
+              bronze_prices(raw_rows(spark, small_dir)).collect())
+
+
+def test_held_result_outlives_reruns_and_parallel_runs(spark, small_dir):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="parallel-"))
+    held = layers.NightlyJob(spark, small_dir, store=store).run(upto="raw")["raw"]
+    rows = held.count()
+    with ThreadPoolExecutor(2) as pool:
+        runs = [pool.submit(layers.NightlyJob(spark, small_dir, store=store).run) for _ in range(2)]
+        labels = [r.result()["gold_labels"].count() for r in runs]
+    assert labels[0] == labels[1] == store.read("gold.labels").count()
+    assert held.count() == rows and held.where("ticker is null").count() == 0
 
 
 def test_streaming_ingest_restart_does_not_repeat(spark, small_dir):
