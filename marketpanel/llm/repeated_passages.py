@@ -162,7 +162,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array(words, pa.int64()), pa.array(removed, pa.int64()),
                                            pa.array(kept, pa.binary())], names=["n_words", "n_removed", "text"])
 
-    columns = [c for c in docs.columns if c not in ("n_words", "n_removed")]
+    columns = [c for c in docs.columns if c not in ("n_words", "n_removed", "_spans", "_cut")]
     packed = docs.select(*columns).withColumn("text", _packed(F.col("text").cast("binary")))
     done = packed.join(spans, "doc_id", "left").withColumn("_cut", cut("text", "_spans"))
     return done.withColumn("text", F.col("_cut.text").cast("string")).select(
