@@ -1,6 +1,8 @@
 """Prepare a training corpus from the ``documents`` table, stage by stage.
 
-Every stage takes what its predecessor kept. ``run`` writes each result as
+Every stage takes what its predecessor kept. A ``doc_id`` names a document: rows
+without one leave at the near-duplicate stage. Documents without text fail the
+quality rules, and an empty table passes through all stages. ``run`` writes each result as
 Parquet to the shared checkpoint folder and reads it again for the next stage.
 """
 
@@ -39,7 +41,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop documents so that sources reach their target weights."""
-    copies = mixing.mix(docs, word_count()).where("copies > 0").select("doc_id", "copies")
+    copies = mixing.mix(docs, word_count()).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
     repeated = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     return repeated.select(*COLUMNS)
 
