@@ -221,7 +221,15 @@ def span_column(ids: Column, vocabulary: str) -> Column:
 def encode_documents(docs: DataFrame, vocabulary: str, ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:
     """Add the token ids of ``text`` and the bytes they decode to.
 
-    Columns of these names that the table already has are replaced.
+    Both come from one pass, so that Spark does not encode again for each use of
+    the ids. Columns of these names that the table already has are replaced.
     """
-    encoded = docs.withColumn(ids, encode_column(F.col("text"), vocabulary))
-    return encoded.withColumn(decoded, decode_column(F.col(ids), vocabulary))
+    @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
+    def coded(texts: pa.Array) -> pa.Array:
+        encoder, table = text_encoder(vocabulary), _byte_table(vocabulary)
+        buffers = [encoder.encode(t) for t in texts_of(texts)]
+        back = [b"".join(map(table.__getitem__, memoryview(b).cast("I").tolist())) for b in buffers]
+        return pa.StructArray.from_arrays([lists_of(buffers), pa.array(back, pa.binary())], names=["ids", "decoded"])
+
+    done = docs.withColumn("_coded", coded("text"))
+    return done.withColumns({ids: F.col("_coded.ids"), decoded: F.col("_coded.decoded")}).drop("_coded")
