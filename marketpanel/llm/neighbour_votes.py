@@ -21,7 +21,7 @@ from marketpanel.llm.samples import sample_ids
 
 TERMS = 1 << 12
 #: Labelled documents of each label that are used; they bound what is sent to the workers.
-SAMPLE_DOCS = 2000
+SAMPLE_DOCS = 1000
 DIMENSIONS = 32
 NEIGHBOURS = 15
 SHARPNESS = 4

@@ -10,7 +10,7 @@ def sample_ids(rows: DataFrame, key: str, group: str, size: int) -> DataFrame:
     """At most ``size`` rows of each group, those whose key hashes lowest.
 
     ``rows`` should hold the two columns alone. Spark trims every partition to
-    ``size`` rows a group before it shuffles them.
+    ``size`` rows a group before it shuffles them, up to a size of 1000.
     """
     order = Window.partitionBy(group).orderBy(F.xxhash64(key), key)
     ranked = rows.select(key, group).withColumn("_rank", F.row_number().over(order))
