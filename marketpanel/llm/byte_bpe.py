@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer, decoders, models, pre_tokenizers
 
 #: Words a worker remembers before it starts afresh, and the longest word it remembers.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 400_000
 REMEMBERED_LENGTH = 60
 
 _ODD_SPACE = re.compile(r" (?!\S)")
