@@ -57,7 +57,8 @@ def pack(tokens: np.ndarray, doc_ids: list, starts: list[int], width: int) -> by
             blocks.append(block)
             at += len(block)
         planes.append({"zeros": len(ones) - seen, "blocks": offsets, "ones": before})
-        level = np.concatenate([level[~ones], level[ones]])
+        # Taking by position is several times faster than by mask, as the bits are close to random.
+        level = np.concatenate([level.take(np.flatnonzero(~ones)), level.take(np.flatnonzero(ones))])
     documents = compressor.compress(
         np.array([-1 if d is None else d for d in doc_ids], "<i8").tobytes() + np.array(starts, "<i8").tobytes())
     nulls = [i for i, d in enumerate(doc_ids) if d is None]
@@ -149,8 +150,8 @@ class TokenShard:
             blocks = [self._block(k, b) for b in range(len(self.planes[k]["blocks"]))]
             ones = np.concatenate(blocks)[: self.size].view(bool) if blocks else np.zeros(0, bool)
             zeros, above = self.planes[k]["zeros"], np.empty_like(values)
-            above[~ones] = values[:zeros]
-            above[ones] = values[zeros:] | (1 << (self.width - 1 - k))
+            above[np.flatnonzero(~ones)] = values[:zeros]
+            above[np.flatnonzero(ones)] = values[zeros:] | (1 << (self.width - 1 - k))
             values = above
         return values
 
