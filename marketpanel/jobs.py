@@ -6,10 +6,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketpanel.plans import boosting, feeds, incremental, layers, models, reports
+from marketpanel.plans import boosting, feeds, history, incremental, layers, models, reports
 from marketpanel.streaming import jobs as streams
 
-_MODULES = [layers, reports, feeds, models, boosting, incremental, streams]
+_MODULES = [layers, reports, feeds, models, boosting, incremental, history, streams]
 
 
 def find(name: str) -> Callable[[SparkSession, str], DataFrame]:

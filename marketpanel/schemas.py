@@ -78,11 +78,32 @@ LOAD_RUNS = T.StructType([
     T.StructField("status", T.StringType()),
 ])
 
+FILINGS = T.StructType([
+    T.StructField("filing_id", T.LongType()),
+    T.StructField("ticker", T.StringType()),
+    T.StructField("form", T.StringType()),
+    T.StructField("period_end", T.DateType()),
+    T.StructField("filed_at", T.TimestampType()),
+    T.StructField("revenue", T.DoubleType()),
+    T.StructField("net_income", T.DoubleType()),
+    T.StructField("equity", T.DoubleType()),
+])
+
+ANALYST_ESTIMATES = T.StructType([
+    T.StructField("estimate_id", T.LongType()),
+    T.StructField("ticker", T.StringType()),
+    T.StructField("published_at", T.TimestampType()),
+    T.StructField("analysts", T.IntegerType()),
+    T.StructField("expected_growth", T.DoubleType()),
+])
+
 SOURCE_SCHEMAS = {
     "price_responses": PRICE_RESPONSES,
     "vendor_files": VENDOR_FILES,
     "universe": UNIVERSE,
     "load_runs": LOAD_RUNS,
+    "filings": FILINGS,
+    "analyst_estimates": ANALYST_ESTIMATES,
 }
 
 RAW_PRICES = T.StructType([

@@ -8,7 +8,7 @@ from marketpanel.schemas import SOURCE_SCHEMAS
 
 
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan one landed table (``price_responses``, ``vendor_files``, ``universe``, ``load_runs``).
+    """Scan one landed table named in ``SOURCE_SCHEMAS``.
 
     The schema is declared rather than inferred, so a vendor-side type change
     fails the scan instead of flowing silently downstream.

@@ -2,7 +2,7 @@ import math
 
 import duckdb
 
-SOURCES = ["price_responses", "universe", "vendor_files", "load_runs"]
+SOURCES = ["price_responses", "universe", "vendor_files", "load_runs", "filings", "analyst_estimates"]
 
 
 def duck(data_dir: str):
