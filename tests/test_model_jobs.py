@@ -91,3 +91,9 @@ def test_importance(spark, small_dir, expected):
     models.baseline_report(spark, small_dir)
     got = {r.feature: r.mean_abs_shap for r in models.shap_importance_report(spark, small_dir).collect()}
     assert got == pytest.approx(dict(zip(FEATURE_COLUMNS, sizes)), rel=1e-4, abs=1e-9)
+
+
+def test_one_elastic_net(spark, small_dir, expected):
+    intercept, weights = fit(expected["x"], expected["y"], 1.0, 0.5)
+    got = {r.term: r.coefficient for r in models.elastic_net_fit(spark, small_dir).collect()}
+    assert got == pytest.approx({"intercept": intercept, **dict(zip(FEATURE_COLUMNS, weights))}, rel=1e-4, abs=1e-12)
