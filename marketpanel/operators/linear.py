@@ -49,30 +49,35 @@ def block_moments(df: DataFrame, features=FEATURE_COLUMNS, label: str = LABEL_CO
     Columns are shifted by their overall means first (one small aggregate), so
     the sums of squares do not lose precision to large levels such as volume.
     """
-    p = len(features)
+    shift_x, shift_y = column_means(df, features, label)
+    sums = [F.sum(c).alias(name) for name, c in products(features, label, shift_x, shift_y).items()]
+    grouped = df.groupBy(block).agg(*sums) if block else df.agg(*sums)
+    return {int(r[block]) if block else 0: moments_of(r.asDict(), shift_x, shift_y) for r in grouped.collect()}
+
+
+def column_means(df: DataFrame, features=FEATURE_COLUMNS, label: str = LABEL_COLUMN) -> tuple[np.ndarray, float]:
+    """Means of the features and of the label."""
     means = df.agg(*[F.avg(c).alias(c) for c in features], F.avg(label).alias(label)).first()
     if means is None or means[label] is None:
         raise ValueError("cannot fit a linear model on zero rows")
-    shift_x = np.array([float(means[c]) for c in features])
-    shift_y = float(means[label])
+    return np.array([float(means[c]) for c in features]), float(means[label])
+
+
+def products(features, label: str, shift_x: np.ndarray, shift_y: float) -> dict[str, Column]:
+    """What each row adds to the moments, by name."""
     xs = [F.col(c).cast("double") - F.lit(float(m)) for c, m in zip(features, shift_x)]
     y = F.col(label) - F.lit(shift_y)
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum(y).alias("sy"), F.sum(y * y).alias("syy")]
-    aggs += [F.sum(x).alias(f"sx{i}") for i, x in enumerate(xs)]
-    aggs += [F.sum(x * y).alias(f"sxy{i}") for i, x in enumerate(xs)]
-    aggs += [F.sum(xs[i] * xs[j]).alias(f"sxx{i}_{j}") for i in range(p) for j in range(i, p)]
-    grouped = df.groupBy(block).agg(*aggs) if block else df.agg(*aggs).withColumn("_b", F.lit(0))
-    out = {}
-    for r in grouped.collect():
-        sxx = np.zeros((p, p))
-        for i in range(p):
-            for j in range(i, p):
-                sxx[i, j] = sxx[j, i] = r[f"sxx{i}_{j}"]
-        key = int(r[block]) if block else 0
-        out[key] = Moments(float(r["n"]), np.array([r[f"sx{i}"] for i in range(p)], dtype=float),
-                           float(r["sy"]), sxx, np.array([r[f"sxy{i}"] for i in range(p)], dtype=float),
-                           float(r["syy"]), shift_x, shift_y)
-    return out
+    out = {"n": F.lit(1.0), "sy": y, "syy": y * y}
+    out |= {f"sx{i}": x for i, x in enumerate(xs)} | {f"sxy{i}": x * y for i, x in enumerate(xs)}
+    return out | {f"sxx{i}_{j}": xs[i] * xs[j] for i in range(len(xs)) for j in range(i, len(xs))}
+
+
+def moments_of(sums: dict, shift_x: np.ndarray, shift_y: float) -> Moments:
+    """Moments from the summed ``products``."""
+    p = len(shift_x)
+    sxx = np.array([[sums[f"sxx{min(i, j)}_{max(i, j)}"] for j in range(p)] for i in range(p)], dtype=float)
+    return Moments(float(sums["n"]), np.array([sums[f"sx{i}"] for i in range(p)], dtype=float), float(sums["sy"]),
+                   sxx, np.array([sums[f"sxy{i}"] for i in range(p)], dtype=float), float(sums["syy"]), shift_x, shift_y)
 
 
 def total(moments: dict[int, Moments], blocks) -> Moments:
@@ -116,15 +121,20 @@ class LinearModel:
         return cls(order, rows["intercept"], np.array([rows[c] for c in order]))
 
 
-def objective(m: Moments, intercept: float, w: np.ndarray, alpha: float, l1_ratio: float) -> float:
-    """Elastic-net objective of ``(intercept, w)`` on the rows summarised by ``m``."""
+def squared_error(m: Moments, intercept: float, w: np.ndarray) -> float:
+    """Mean squared error of ``(intercept, w)`` on the rows summarised by ``m``."""
     mx, my = m.sx / m.n, m.sy / m.n
     g = m.sxx - m.n * np.outer(mx, mx)
     c = m.sxy - m.n * mx * my
     yy = m.syy - m.n * my * my
     b_c = intercept - (m.shift_y + my - (m.shift_x + mx) @ w)
-    sse = yy - 2 * c @ w + w @ g @ w + m.n * b_c * b_c
-    return sse / (2 * m.n) + alpha * l1_ratio * np.abs(w).sum() + 0.5 * alpha * (1 - l1_ratio) * w @ w
+    return (yy - 2 * c @ w + w @ g @ w) / m.n + b_c * b_c
+
+
+def objective(m: Moments, intercept: float, w: np.ndarray, alpha: float, l1_ratio: float) -> float:
+    """Elastic-net objective of ``(intercept, w)`` on the rows summarised by ``m``."""
+    return (squared_error(m, intercept, w) / 2 + alpha * l1_ratio * np.abs(w).sum()
+            + 0.5 * alpha * (1 - l1_ratio) * w @ w)
 
 
 def solve_elastic_net(m: Moments, alpha: float, l1_ratio: float) -> tuple[float, np.ndarray]:
@@ -207,6 +217,11 @@ def squared_errors_by_block(df: DataFrame, models: dict, label: str = LABEL_COLU
     return {key: row[f"e{i}"] for i, key in enumerate(keys)}
 
 
+def least_error(grid: list[dict]) -> dict:
+    """The candidate with the least mean error; ties go to the smaller ``l1_ratio``, then the larger ``alpha``."""
+    return min(grid, key=lambda g: (g["mean_mse"], g["l1_ratio"], -g["alpha"]))
+
+
 def elastic_net_cv(df: DataFrame, alphas=(0.01, 0.1, 1.0), l1_ratios=(0.1, 0.5, 0.9), n_splits: int = 5,
                    features=FEATURE_COLUMNS, label: str = LABEL_COLUMN):
     """Score the penalty grid on expanding-window folds of ``df`` (which carries ``block``).
@@ -229,7 +244,7 @@ def elastic_net_cv(df: DataFrame, alphas=(0.01, 0.1, 1.0), l1_ratios=(0.1, 0.5,
             folds = [mse[(a, r, f)] for f in range(1, n_splits + 1)]
             grid.append({"alpha": float(a), "l1_ratio": float(r), "fold_mse": folds,
                          "mean_mse": float(np.mean(folds))})
-    best = min(grid, key=lambda g: (g["mean_mse"], g["l1_ratio"], -g["alpha"]))
+    best = least_error(grid)
     for g in grid:
         g["chosen"] = g is best
     return grid, fold_models, moments
