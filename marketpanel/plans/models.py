@@ -1,9 +1,9 @@
 """Model jobs: training set, CV folds, the elastic-net baseline, scoring and explanations.
 
-The training frame (complete feature rows with their CV block) is
-checkpointed once to the shared checkpoint folder: every fit, score and
-metric afterwards reads it instead of recomputing the panel, and the cut
-lineage keeps a lost executor from re-running the whole chain.
+The training frame (complete feature rows with their CV block) is written to the
+warehouse once for each state of the landed files: every fit, score and metric
+afterwards, also of later jobs, reads it instead of recomputing the panel, and a
+lost executor does not re-run the whole chain.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from marketpanel.operators.metrics import error_aggs, regression_metrics
 from marketpanel.operators.quality import expect_has_column
 from marketpanel.plans.panel import PricePanel
 from marketpanel.schemas import FEATURE_COLUMNS, HORIZON, LABEL_COLUMN
-from marketpanel.session import dataset_root, ensure_checkpoint_dir
+from marketpanel.session import dataset_root
 from marketpanel.sources.tables import TableStore, write_summary_csv
 
 N_SPLITS = 5
@@ -53,14 +53,13 @@ class ModelData:
 
     @cached_property
     def training(self) -> DataFrame:
-        """Complete rows, checkpointed: numbering reads them twice (counts and row numbers)."""
-        ensure_checkpoint_dir(self.spark)
-        return training_rows(self.gold).checkpoint(eager=True)
+        """Complete rows, stored: numbering reads them twice (counts and row numbers)."""
+        return self.panel.stored(f"training_{self.horizon}", lambda: training_rows(self.gold))
 
     @cached_property
     def blocks(self) -> DataFrame:
-        ensure_checkpoint_dir(self.spark)
-        return with_blocks(self.training, self.n_splits, self.order).checkpoint(eager=True)
+        layer = f"blocks_{self.horizon}_{self.n_splits}_{self.order[0]}"
+        return self.panel.stored(layer, lambda: with_blocks(self.training, self.n_splits, self.order))
 
     @cached_property
     def cv(self):

@@ -1,27 +1,32 @@
-"""Lazily derived layers of the price panel for one folder of landed tables."""
+"""Derived layers of the price panel for one folder of landed tables, kept for the next report."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketpanel.operators.clean import bronze_prices
 from marketpanel.operators.returns import gold_features, gold_labels, gold_panel
-from marketpanel.operators.winsorize import silver_prices
+from marketpanel.operators.winsorize import sigma_bounds, silver_prices
 from marketpanel.schemas import BENCHMARK, HORIZON, INGEST_END, INGEST_START
-from marketpanel.session import ensure_checkpoint_dir
+from marketpanel.session import dataset_root
 from marketpanel.sources.feeds import read_source
 from marketpanel.sources.responses import ingest_prices
+from marketpanel.sources.tables import TableStore
+
+#: Part of every stored layer's name; raise it when the rules of a layer change.
+RULES = 1
 
 
 class PricePanel:
-    """raw → bronze → silver → gold, built as lazy plans from the landed feeds.
+    """raw → bronze → silver → gold from the landed feeds.
 
-    Nothing runs until an action, except the pooled winsorizing bounds (one
-    aggregate row) and the bronze checkpoint that the silver layer reads twice
-    (once for the bounds, once to clip): the checkpoint cuts the lineage so the
-    deduplicating shuffle is not recomputed.
+    Bronze and silver are written to the warehouse the first time a report needs
+    them, under a name made from the landed files. Later reports read the stored
+    columns they need; new or changed files give a new name and so a new build.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, benchmark: str = BENCHMARK,
@@ -31,6 +36,7 @@ class PricePanel:
         self.benchmark = benchmark
         self.start = start
         self.end = end
+        self.store = TableStore(spark, dataset_root(spark, data_dir))
 
     def source(self, name: str) -> DataFrame:
         return read_source(self.spark, self.data_dir, name)
@@ -44,25 +50,30 @@ class PricePanel:
         return self.raw_with()
 
     @cached_property
-    def bronze(self) -> DataFrame:
-        return bronze_prices(self.raw)
+    def version(self) -> str:
+        """A name for the landed files, by path, size and time, and for how they are read."""
+        file = [f"_metadata.file_{part}" for part in ("path", "size", "modification_time")]
+        digest = F.xxhash64(*file, *map(F.lit, (RULES, self.start, self.end))).alias("digest")
+        files = self.source("price_responses").select(digest).union(self.source("universe").select(digest)).distinct()
+        mixed = files.agg(F.hex(F.bit_xor("digest"))).first()[0]
+        return f"files-{mixed or 'none'}".lower()
+
+    def stored(self, layer: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A derived layer of these landed files, built and written if the warehouse has none yet."""
+        name = f"{layer}.{self.version}"
+        return self.store.read(name) if self.store.exists(name) else self.store.replace(build(), name)
 
     @cached_property
-    def bronze_checkpointed(self) -> DataFrame:
-        ensure_checkpoint_dir(self.spark)
-        return self.bronze.checkpoint(eager=True)
+    def bronze(self) -> DataFrame:
+        return self.stored("panel_bronze", lambda: bronze_prices(self.raw))
 
     @cached_property
-    def _silver_and_bounds(self):
-        return silver_prices(self.bronze_checkpointed)
-
-    @property
     def silver(self) -> DataFrame:
-        return self._silver_and_bounds[0]
+        return self.stored("panel_silver", lambda: silver_prices(self.bronze)[0])
 
     @property
     def bounds(self) -> DataFrame:
-        return self._silver_and_bounds[1]
+        return sigma_bounds(self.bronze)
 
     def gold_features(self, periods: int = HORIZON) -> DataFrame:
         return gold_features(self.silver, self.benchmark, periods)

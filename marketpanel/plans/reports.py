@@ -1,8 +1,8 @@
 """Report jobs over the derived layers; each takes ``(spark, data_dir)``.
 
-Reports build the layers they need as lazy plans from the landed feeds (see
-``PricePanel``) and do not publish tables, except where a report is itself a
-quarantine or summary file.
+Reports read the stored layers of the landed feeds, which the first report builds
+(see ``PricePanel``), and publish no tables of their own, except where a report is
+itself a quarantine or summary file.
 """
 
 from __future__ import annotations
@@ -109,7 +109,7 @@ def sigma_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 def clipped_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per price column: bronze values clipped at the lower and at the upper bound."""
     panel = PricePanel(spark, data_dir)
-    return audit.clipped_rows_report(panel.bronze_checkpointed, collect_bounds(panel.bounds))
+    return audit.clipped_rows_report(panel.bronze, collect_bounds(panel.bounds))
 
 
 def winsorize_by_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +120,7 @@ def winsorize_by_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_closed_validity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver with each bar valid until the ticker's next bar date."""
     panel = PricePanel(spark, data_dir)
-    return winsorized(panel.bronze_checkpointed, close_validity=True)[0]
+    return winsorized(panel.bronze, close_validity=True)[0]
 
 
 def ticker_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
