@@ -12,8 +12,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpanel.llm import (byte_bpe, compression_language, length_histogram, mixing, neighbour_votes, quality_rules,
-                             repeated_passages, simhash_dedup, token_shards)
+from marketpanel.llm import (byte_bpe, collocations, compression_language, length_histogram, mixing, neighbour_votes,
+                             quality_rules, repeated_passages, simhash_dedup, token_shards)
 from marketpanel.session import ensure_checkpoint_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -104,3 +104,8 @@ def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = repeated_passages.remove_repeats(read_documents(spark, data_dir).select("doc_id", "text"))
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), BLANKS, " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words keep together most."""
+    return collocations.collocations(read_documents(spark, data_dir).select("lang", "text"))
