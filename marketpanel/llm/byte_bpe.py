@@ -106,24 +106,39 @@ class _WordIds(dict):
     def _merged(self, spelled: str) -> bytes:
         return array("I", [t.id for t in self.tokenizer.model.tokenize(spelled)]).tobytes()
 
-    def __missing__(self, word: str) -> bytes:
-        stem = _LETTERS.match(word)
-        stem = stem.group() if stem else ""
-        line = word.find("\n")
-        if stem and stem.isalpha():  # one match of the split pattern, whatever follows
-            if len(stem) < len(word):
-                ids = self[stem] + self.bare[word[len(stem):]]
-            else:
-                ids = self._merged((self.lead + word).encode().decode("latin-1").translate(self.spelling))
-        elif line > 0 and word[line + 1:line + 2].isalpha() and not word[line - 1].isspace():
-            ids = self[word[:line]] + self.bare["\n"] + self.bare[word[line + 1:]]
-        else:
-            pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(self.lead + word)
-            ids = b"".join([self._merged(piece) for piece, _ in pieces])
+    def _keep(self, word: str, ids: bytes) -> None:
         if len(word) <= REMEMBERED_LENGTH:
             if len(self) >= REMEMBERED_WORDS:
                 self.clear()
             self[word] = ids
+
+    def _part(self, part: str, letters: bool) -> bytes:
+        """Ids of a part of a word that the split pattern never joins with what follows."""
+        ids = self.get(part)
+        if ids is None:
+            if letters:
+                ids = self._merged((self.lead + part).encode().decode("latin-1").translate(self.spelling))
+            else:
+                pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(self.lead + part)
+                ids = b"".join([self._merged(piece) for piece, _ in pieces])
+            self._keep(part, ids)
+        return ids
+
+    def __missing__(self, word: str) -> bytes:
+        found, table, at = [], self, 0
+        while at < len(word):
+            stem = _LETTERS.match(word, at)
+            letters = bool(stem) and stem.group().isalpha()  # one match of the split pattern, whatever follows
+            line = -1 if letters else word.find("\n", at)
+            lone = line > at and word[line + 1:line + 2].isalpha() and not word[line - 1].isspace()
+            end = stem.end() if letters else line if lone else len(word)
+            found.append(table._part(word[at:end], letters))
+            at, table = end, self.bare
+            if lone:
+                found.append(table._part("\n", False))
+                at += 1
+        ids = b"".join(found)
+        self._keep(word, ids)
         return ids
 
 

@@ -40,7 +40,9 @@ def filesystem(folder: str) -> tuple[fs.FileSystem, str]:
 
 
 def pack(tokens: np.ndarray, doc_ids: list, starts: list[int], width: int) -> bytes:
-    """The file of one shard."""
+    """The file of one shard; ids of more than ``width`` bits are an error."""
+    if len(tokens) and int(tokens.max()) >> width:
+        raise ValueError(f"token id {int(tokens.max())} needs more than {width} bits")
     compressor = zstandard.ZstdCompressor(level=1)
     level = tokens.astype(np.uint16 if width <= 16 else np.uint32)
     planes, blocks, at = [], [], 0

@@ -35,6 +35,14 @@ def test_ids_equal_those_of_another_library(ours, theirs, odd_texts):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == other.encode_ordinary(text), repr(text[:60])
 
 
+@pytest.mark.parametrize("line", ["abc.com", "word1", "a-b,", "word,", "1a", "é.txt\t", "x\n"])
+@pytest.mark.parametrize("name", ["byte_bpe_50k", "byte_bpe_multi_50k"])
+def test_long_lists_without_spaces(name, line):
+    text = "\n".join([line] * 5000)
+    ours = vocabulary(name + (".json" if name == "byte_bpe_50k" else ".tiktoken"))
+    assert np.frombuffer(byte_bpe.TextEncoder(ours).encode(text), "<u4").tolist() == direct(name + ".tiktoken").encode_ordinary(text)
+
+
 def test_round_trip_and_spans(odd_docs, odd_texts):
     path = vocabulary("byte_bpe_multi_50k.tiktoken")
     rows = byte_bpe.encode_documents(odd_docs, path).withColumn("spans", byte_bpe.span_column(F.col("token_ids"), path))
@@ -77,6 +85,13 @@ def test_shard_access_counting_and_occurrences(monkeypatch):
             shard.occurrence(token, len(places))
 
 
+def test_ids_too_wide_for_a_shard():
+    with pytest.raises(ValueError, match="70000"):
+        token_shards.pack(np.array([1, 70_000]), [1], [0], 16)
+    shard = token_shards.TokenShard(io.BytesIO(token_shards.pack(np.array([1, 70_000]), [1], [0], 17)))
+    assert shard.tokens().tolist() == [1, 70_000]
+
+
 def test_shards_hold_all_documents_in_order(spark, odd_docs, odd_texts, no_docs):
     folder, path = tempfile.mkdtemp(prefix="shards-"), vocabulary("byte_bpe_50k.json")
     manifest = token_shards.write_shards(odd_docs, folder, path, shard_tokens=2000)
