@@ -2,51 +2,23 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketpanel.session import ensure_checkpoint_dir
 
 
-#: So few links are joined in one task, which takes less time than a round over all machines.
-FEW_LINKS = 100_000
-
-
-def _join_few(links: DataFrame) -> DataFrame:
-    """Components of few links, by union-find in one task."""
-    def join(batches):
-        owner: dict[int, int] = {}
-
-        def root(node: int) -> int:
-            while (up := owner.setdefault(node, node)) != node:
-                owner[node] = owner[up]
-                node = up
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                low, high = sorted((root(a), root(b)))
-                owner[high] = low
-        nodes = list(owner)
-        yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(map(root, nodes), pa.int64())],
-                                         names=["node", "component"])
-
-    return links.coalesce(1).mapInArrow(join, "node long, component long")
-
-
-def connected_components(links: DataFrame, few: int = FEW_LINKS) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Rows ``(node, component)`` for every node of the links ``(a, b)``; the smallest node names the component.
 
     Each round points every node's larger neighbours, then its smaller ones, at
     the smallest neighbour. Links never become more, and the rounds grow with
-    the logarithm of the longest chain. They end when no link changes, or when
-    there are at most ``few`` links, which one task joins.
+    the logarithm of the longest chain. They end when no link changes.
     """
     ensure_checkpoint_dir(links.sparkSession)
     links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     state = _state(links)
-    while state[0] > few:
+    while True:
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
@@ -58,7 +30,6 @@ def connected_components(links: DataFrame, few: int = FEW_LINKS) -> DataFrame:
         if state == before:
             nodes = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
             return nodes.union(links.select(F.col("b").alias("node"), F.col("b").alias("component"))).distinct()
-    return _join_few(links)
 
 
 def _state(links: DataFrame) -> tuple:

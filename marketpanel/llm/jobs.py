@@ -12,8 +12,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpanel.llm import (byte_bpe, collocations, compression_language, length_histogram, mixing, neighbour_votes,
-                             quality_rules, repeated_passages, simhash_dedup, token_shards)
+from marketpanel.llm import (byte_bpe, collocations, compression_language, jaccard_join, length_histogram, mixing,
+                             neighbour_votes, quality_rules, repeated_passages, simhash_dedup, token_shards)
 from marketpanel.session import ensure_checkpoint_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -109,3 +109,8 @@ def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phrases of each language whose words keep together most."""
     return collocations.collocations(read_documents(spark, data_dir).select("lang", "text"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return jaccard_join.similar_documents(read_documents(spark, data_dir))

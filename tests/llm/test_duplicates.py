@@ -29,15 +29,14 @@ def roots(n, links):
     return owner
 
 
-def test_components_by_rounds_and_in_one_task(spark):
+def test_components_by_rounds(spark):
     draw = random.Random(2)
     links = [(i, i + 1) for i in range(40)] + [(draw.randrange(50, 120), draw.randrange(50, 120)) for _ in range(50)]
     want = roots(120, links)
     frame = spark.createDataFrame(links, "a long, b long")
-    for few in (0, 1000):
-        found = {r["node"]: r["component"] for r in components.connected_components(frame, few).collect()}
-        assert found == {n: want[n] for n in {x for a, b in links if a != b for x in (a, b)}}
-        assert components.connected_components(frame.limit(0), few).count() == 0
+    found = {r["node"]: r["component"] for r in components.connected_components(frame).collect()}
+    assert found == {n: want[n] for n in {x for a, b in links if a != b for x in (a, b)}}
+    assert components.connected_components(frame.limit(0)).count() == 0
 
 
 def test_groups_match_brute_force(spark, odd_docs, odd_texts, no_docs):
