@@ -33,7 +33,9 @@ from marketpanel.session import ensure_checkpoint_dir
 SHINGLE_WORDS = 3
 #: Least share of common shingles, in percent of those that either has.
 LEAST_PERCENT = 90
-#: Chance that a shingle of one document is also in another one with which it is compared in vain.
+#: For the expected cost: share of the documents that have a passage in common with a document without being
+#: similar to it, and the share of its shingles that lie in the passage.
+RELATED = 0.001
 SHARED = 0.3
 #: Sets of different groups under one key from which on the key is split by further segments, and how often.
 HOT_KEY = 2_000
@@ -94,7 +96,7 @@ def allocation(band: int, percent: int, documents: int) -> tuple[int, int]:
         length = edges[band] / segments
         rows = segments + forgiving * length
         by_chance = segments * SHARED ** length + forgiving * length * (1 - SHARED) * SHARED ** max(0.0, length - 1)
-        return rows + documents * by_chance
+        return rows + documents * RELATED * by_chance
 
     choices = sorted({(differences + 1) // 2 * k // 8 for k in range(9)})
     forgiving = min(choices, key=cost)
@@ -230,12 +232,13 @@ def similar_documents(docs: DataFrame, shingle: int = SHINGLE_WORDS, percent: in
         "doc_id", F.posexplode(F.concat("whole", "partial")).alias("at", "key"), F.size("whole").alias("n"))
     keys = keys.select("doc_id", (F.col("at") < F.col("n")).alias("is_whole"), "key")
 
+    # Most keys belong to one set only; the rest of the work is on the others.
     lowest = keys.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a < last").select("key", "a")
-    stars = keys.join(lowest, "key").where("doc_id > a").select("a", F.col("doc_id").alias("b"))
-    links = _verified(stars, packed, shingle, percent)
+    shared = keys.join(lowest, "key").checkpoint()
+    links = _verified(shared.where("doc_id > a").select("a", F.col("doc_id").alias("b")), packed, shingle, percent)
     groups = connected_components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("part")).checkpoint()
 
-    grouped = keys.join(groups, "doc_id", "left").select("doc_id", F.coalesce("part", "doc_id").alias("part"), "is_whole", "key")
+    grouped = shared.join(groups, "doc_id", "left").select("doc_id", F.coalesce("part", "doc_id").alias("part"), "is_whole", "key")
     links = links.union(_verified(_between_groups(grouped, packed, shingle, percent), packed, shingle, percent))
     found = connected_components(links).select(F.col("node").alias("first_id"), "component").checkpoint()
 
