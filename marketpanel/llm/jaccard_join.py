@@ -11,7 +11,9 @@ documents.
 
 Large groups are never paired in full. Each set is first compared with the
 smallest id among those that share a key; then only sets of different groups are
-compared. Every link is verified on the texts.
+compared. 256 parity bits of each set rule out most pairs that share a key by chance:
+each shingle that only one set has flips one bit, so similar sets differ in ``H``
+bits at most. Every link is verified on the texts.
 """
 
 from __future__ import annotations
@@ -122,8 +124,14 @@ def _bands(size: int, percent: int) -> list[int]:
     return [band for band in (own - 1, own) if band >= 0]
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """Four 64-bit numbers: bit ``k`` tells whether an odd number of hashes start with ``k``."""
+    odd = np.bincount((shingles >> np.uint64(56)).astype(np.int64), minlength=256) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _sets(docs: DataFrame, shingle: int, percent: int, documents: int) -> DataFrame:
-    """Rows ``(doc_id, n_shingles, high, low, whole, partial)``: size, 128-bit hash and keys of each set."""
+    """Rows ``(doc_id, n_shingles, high, low, parity, whole, partial)``: size, 128-bit hash, parity bits and keys of each set."""
     def found(batches):
         for batch in batches:
             rows = []
@@ -136,13 +144,14 @@ def _sets(docs: DataFrame, shingle: int, percent: int, documents: int) -> DataFr
                         for all_keys, some in zip(keys, segment_keys(shingles, band, segments, forgiving)):
                             all_keys.append(some)
                 whole = xxhash.xxh3_128_digest(shingles.tobytes())
-                rows.append((doc_id, len(shingles), *np.frombuffer(whole, np.int64).tolist(),
+                rows.append((doc_id, len(shingles), *np.frombuffer(whole, np.int64).tolist(), parities(shingles),
                              *(np.concatenate(k).view(np.int64) for k in keys)))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=names)
 
-    names = ["doc_id", "n_shingles", "high", "low", "whole", "partial"]
-    return docs.mapInArrow(found, "doc_id long, n_shingles long, high long, low long, whole array<long>, partial array<long>")
+    names = ["doc_id", "n_shingles", "high", "low", "parity", "whole", "partial"]
+    return docs.mapInArrow(found, "doc_id long, n_shingles long, high long, low long, parity array<long>, "
+                                  "whole array<long>, partial array<long>")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
@@ -176,30 +185,37 @@ def _split(keys: DataFrame, texts: DataFrame, shingle: int, percent: int, turn:
     """Keys of many sets, each replaced by keys that also name a segment of another partition."""
     def found(batches):
         for batch in batches:
-            for doc_id, part, text, old in zip(*(batch.column(k).to_pylist() for k in range(4))):
+            for doc_id, text, old in zip(*(batch.column(k).to_pylist() for k in range(3))):
                 shingles = shingle_set(zstandard.decompress(text), shingle)
-                new = [segment_keys(shingles, band, segments + forgiving, 0, turn)[0]
-                       for band in _bands(len(shingles), percent)
-                       for segments, forgiving in [allocation(band, percent, 1)] if segments]
+                new = [segment_keys(shingles, band, segments, 0, turn)[0] for band in _bands(len(shingles), percent)
+                       for segments, _ in [allocation(band, percent, 1)] if segments]
                 mixed = _mix(np.array(old, np.int64).view(np.uint64)[:, None] * _ODD + np.concatenate(new)).ravel()
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(mixed), doc_id)), pa.array(np.full(len(mixed), part)),
-                     pa.array(np.ones(len(mixed), bool)), pa.array(mixed.view(np.int64))], names=["doc_id", "part", "is_whole", "key"])
+                    [pa.array(np.full(len(mixed), doc_id)), pa.array(np.ones(len(mixed), bool)), pa.array(mixed.view(np.int64))],
+                    names=["doc_id", "is_whole", "key"])
 
-    listed = keys.groupBy("doc_id", "part").agg(F.collect_set("key").alias("keys"))
-    return (texts.join(listed, "doc_id").select("doc_id", "part", "text", "keys")
-            .mapInArrow(found, "doc_id long, part long, is_whole boolean, key long"))
+    listed = keys.groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
+    return texts.join(listed, "doc_id").select("doc_id", "text", "keys").mapInArrow(
+        found, "doc_id long, is_whole boolean, key long")
 
 
-def _between_groups(keys: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Pairs ``(a, b)`` of sets in different groups that share a key."""
+def _between_groups(keys: DataFrame, marks: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of sets in different groups that share a key and may be similar.
+
+    ``marks`` has the group (``part``), size and parity bits of each set.
+    """
+    apart = sum((F.bit_count(F.col(f"p{k}").bitwiseXOR(F.col(f"q{k}"))) for k in range(4)), F.lit(0))
+    near = apart * (100 + percent) <= (F.col("n") + F.col("m")) * (100 - percent)
     pairs = None
     for turn in range(1, MOST_SPLITS + 2):
-        found = keys.groupBy("key").agg(F.min("part").alias("first"), F.max("part").alias("last"), F.count(F.lit(1)).alias("sets"))
-        mixed = keys.join(found.where("first < last").select("key", "sets"), "key").checkpoint()
+        marked = keys.join(marks, "doc_id")
+        found = marked.groupBy("key").agg(F.min("part").alias("first"), F.max("part").alias("last"), F.count(F.lit(1)).alias("sets"))
+        mixed = marked.join(found.where("first < last").select("key", "sets"), "key").checkpoint()
         few = mixed if turn > MOST_SPLITS else mixed.where(F.col("sets") <= HOT_KEY)
-        other = few.select("key", F.col("doc_id").alias("b"), F.col("part").alias("part_b"), F.col("is_whole").alias("whole_b"))
-        met = few.join(other, "key").where((F.col("part") < F.col("part_b")) & (F.col("is_whole") | F.col("whole_b")))
+        other = few.select("key", F.col("doc_id").alias("b"), F.col("part").alias("part_b"), F.col("is_whole").alias("whole_b"),
+                           F.col("n").alias("m"), *(F.col(f"p{k}").alias(f"q{k}") for k in range(4)))
+        met = few.join(other, (few["key"] == other["key"]) & (F.col("part") < F.col("part_b"))
+                       & (F.col("is_whole") | F.col("whole_b")) & near)
         met = met.select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b"))
         pairs = met if pairs is None else pairs.union(met)
         many = mixed.where(F.col("sets") > HOT_KEY)
@@ -236,10 +252,13 @@ def similar_documents(docs: DataFrame, shingle: int = SHINGLE_WORDS, percent: in
     lowest = keys.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a < last").select("key", "a")
     shared = keys.join(lowest, "key").checkpoint()
     links = _verified(shared.where("doc_id > a").select("a", F.col("doc_id").alias("b")), packed, shingle, percent)
-    groups = connected_components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("part")).checkpoint()
+    groups = connected_components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("part"))
+    marks = sets.join(groups, "doc_id", "left").select(
+        "doc_id", F.coalesce("part", "doc_id").alias("part"), F.col("n_shingles").alias("n"),
+        *(F.get("parity", F.lit(k)).alias(f"p{k}") for k in range(4))).checkpoint()
 
-    grouped = shared.join(groups, "doc_id", "left").select("doc_id", F.coalesce("part", "doc_id").alias("part"), "is_whole", "key")
-    links = links.union(_verified(_between_groups(grouped, packed, shingle, percent), packed, shingle, percent))
+    between = _between_groups(shared.select("doc_id", "is_whole", "key"), marks, packed, shingle, percent)
+    links = links.union(_verified(between, packed, shingle, percent))
     found = connected_components(links).select(F.col("node").alias("first_id"), "component").checkpoint()
 
     owners = equal.join(found, "first_id", "left").select("high", "low", "copies", F.coalesce("component", "first_id").alias("component_id"))

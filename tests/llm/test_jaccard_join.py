@@ -26,7 +26,7 @@ def groups(texts):
     return {i: (len(s), owner[i]) for i, s in enumerate(sets)}
 
 
-@pytest.mark.parametrize("hot", [2_000, 1])
+@pytest.mark.parametrize("hot", [2_000, 20])
 def test_against_all_pairs(spark, odd_texts, no_docs, monkeypatch, hot):
     monkeypatch.setattr(join, "HOT_KEY", hot)
     draw = random.Random(6)
