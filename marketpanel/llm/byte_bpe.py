@@ -17,6 +17,7 @@ import functools
 import json
 import re
 from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -158,6 +159,12 @@ class TextEncoder:
         ids = b"".join(map(self.later.__getitem__, words[1:]))
         return self.first[words[0]] + ids if words[0] else ids
 
+    def forget(self) -> None:
+        """Give back the memory of remembered words. Spark keeps workers for later jobs, so call this when a task ends."""
+        self.first.clear()
+        self.later.clear()
+        pa.default_memory_pool().release_unused()
+
 
 @functools.cache
 def text_encoder(path: str) -> TextEncoder:
@@ -187,8 +194,11 @@ def encode_column(text: Column, vocabulary: str) -> Column:
     ``vocabulary`` is a file that every worker can open.
     """
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
-    def ids(texts: pa.Array) -> pa.Array:
-        return lists_of([text_encoder(vocabulary).encode(t) for t in texts_of(texts)])
+    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = text_encoder(vocabulary)
+        for texts in batches:
+            yield lists_of([encoder.encode(t) for t in texts_of(texts)])
+        encoder.forget()
 
     return ids(text)
 
@@ -240,11 +250,13 @@ def encode_documents(docs: DataFrame, vocabulary: str, ids: str = "token_ids", d
     the ids. Columns of these names that the table already has are replaced.
     """
     @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
-    def coded(texts: pa.Array) -> pa.Array:
+    def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder, table = text_encoder(vocabulary), _byte_table(vocabulary)
-        buffers = [encoder.encode(t) for t in texts_of(texts)]
-        back = [b"".join(map(table.__getitem__, memoryview(b).cast("I").tolist())) for b in buffers]
-        return pa.StructArray.from_arrays([lists_of(buffers), pa.array(back, pa.binary())], names=["ids", "decoded"])
+        for texts in batches:
+            buffers = [encoder.encode(t) for t in texts_of(texts)]
+            back = [b"".join(map(table.__getitem__, memoryview(b).cast("I").tolist())) for b in buffers]
+            yield pa.StructArray.from_arrays([lists_of(buffers), pa.array(back, pa.binary())], names=["ids", "decoded"])
+        encoder.forget()
 
     done = docs.withColumn("_coded", coded("text"))
     return done.withColumns({ids: F.col("_coded.ids"), decoded: F.col("_coded.decoded")}).drop("_coded")

@@ -21,32 +21,38 @@ SAMPLE_DOCS = 400
 DICTIONARY_BYTES = 110_000
 BLOCK_BYTES = 4096
 LEVEL = 6
+#: Pieces taken from a sample document, evenly spaced over its whole text, and the most characters of each.
+PIECES = 3
+PIECE_LENGTH = 1500
 #: Smallest saving over the second-best language at which a prediction counts as sure.
 MARGIN = 0.01
 
 
-def build_dictionaries(texts: dict[str, list[str]], size: int = DICTIONARY_BYTES) -> dict[str, bytes]:
-    """Raw dictionary content by language: equal shares of its sample texts, in the given order."""
+def build_dictionaries(texts: dict[str, list[list[str]]], size: int = DICTIONARY_BYTES) -> dict[str, bytes]:
+    """Raw dictionary content by language: equal shares of its sample texts, which come in pieces, in the given order."""
     found = {}
     for language, sample in texts.items():
-        share = max(200, size // max(1, len(sample)))
-        found[language] = b"\n".join(t.lower().encode()[:share] for t in sample)[:size]
+        share = max(200, size // max(1, len(sample))) // PIECES
+        found[language] = b"\n".join(piece.lower().encode()[:share] for pieces in sample for piece in pieces)[:size]
     return {language: data for language, data in found.items() if len(data) >= 8}
 
 
 def fit_dictionaries(labelled: DataFrame, docs: int = SAMPLE_DOCS) -> dict[str, bytes]:
     """Dictionaries from rows ``(doc_id, text, lang)``; rows without a language or text teach nothing.
 
-    At most ``docs`` documents of each language are read to the driver.
+    Pieces of at most ``docs`` documents of each language are read to the driver.
     """
+    step = F.ceil(F.length("text") / PIECES).cast("int")
+    pieces = F.transform(F.sequence(F.lit(0), F.lit(PIECES - 1)),
+                         lambda i: F.substring("text", i * step + 1, F.least(step, F.lit(PIECE_LENGTH))))
     known = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0))
     chosen = sample_ids(known.select("doc_id", "lang"), "doc_id", "lang", docs).select("doc_id")
     rows = (known.join(F.broadcast(chosen), "doc_id", "left_semi")
-            .select("doc_id", "lang", F.substring("text", 1, 4000).alias("text")).collect())
+            .select("doc_id", "lang", pieces.alias("pieces")).collect())
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
-    texts: dict[str, list[str]] = {language: [] for language in sorted(sizes, key=lambda x: (-sizes[x], x))}
+    texts: dict[str, list[list[str]]] = {language: [] for language in sorted(sizes, key=lambda x: (-sizes[x], x))}
     for row in sorted(rows, key=lambda r: r["doc_id"]):
-        texts[row["lang"]].append(row["text"])
+        texts[row["lang"]].append(row["pieces"])
     return build_dictionaries(texts)
 
 

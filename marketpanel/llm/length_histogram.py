@@ -7,6 +7,8 @@ remain when documents are truncated at the limit, and every quantile.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,8 +20,11 @@ from marketpanel.llm.byte_bpe import text_encoder, texts_of
 def token_count(text: Column, vocabulary: str) -> Column:
     """Number of tokens of a text column; 0 for null and empty texts."""
     @F.arrow_udf(T.LongType())
-    def count(texts: pa.Array) -> pa.Array:
-        return pa.array([len(text_encoder(vocabulary).encode(t)) // 4 for t in texts_of(texts)], pa.int64())
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = text_encoder(vocabulary)
+        for texts in batches:
+            yield pa.array([len(encoder.encode(t)) // 4 for t in texts_of(texts)], pa.int64())
+        encoder.forget()
 
     return count(text)
 

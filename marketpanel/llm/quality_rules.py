@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketpanel.session import ensure_checkpoint_dir
+
 #: Documents with fewer words fail; so do those with more than this share of words in repeated windows.
 MIN_WORDS = 20
 REPEATED_PERCENT = 30
@@ -104,7 +106,8 @@ def language_references(docs: DataFrame, common: int = COMMON_WORDS) -> list[dic
     texts = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     counted = texts.select("lang", F.col("text").cast("binary")).mapInArrow(
         count, "lang string, is_class boolean, item binary, n long")
-    totals = counted.groupBy("lang", "is_class", "item").agg(F.sum("n").alias("n"))
+    ensure_checkpoint_dir(docs.sparkSession)
+    totals = counted.groupBy("lang", "is_class", "item").agg(F.sum("n").alias("n")).checkpoint()
     rank = Window.partitionBy("lang", "is_class").orderBy(F.desc("n"), "item")
     all_words = totals.where(~F.col("is_class")).groupBy("lang").agg(F.sum("n").alias("all_words"))
     top = totals.withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= max(common, 7)).drop("rank")

@@ -198,6 +198,7 @@ def write_shards(docs: DataFrame, folder: str, vocabulary: str, end_id: int = 0,
                     buffers, ids, starts, at = [], [], [], 0
         if ids:
             yield close()
+        encoder.forget()
 
     files, root = filesystem(folder)
     files.create_dir(root, recursive=True)
