@@ -189,7 +189,7 @@ def test_seeded_search_repeats():
 
 def test_unmapped_boosting_parameters_are_rejected():
     with pytest.raises(ValueError):
-        boosting.gbt_regressor({"lambda_l1": 1.0}, 10)
+        boosting.tree_fitter({"lambda_l1": 1.0}, 10)
 
 
 def test_quality_checks(spark):
@@ -218,14 +218,14 @@ def test_boosted_trees_learn_a_planted_signal(spark):
     res = boosting.gbt_early_stopping(data.filter("block = 0"), data.filter("block = 1"),
                                       {"learning_rate": 0.1, "num_leaves": 16, "feature_fraction": 1.0,
                                        "bagging_fraction": 1.0, "min_data_in_leaf": 5},
-                                      max_rounds=40, patience=5, first_budget=16, label="y")
+                                      max_rounds=40, patience=5, label="y")
     train_curve = res.model.evaluateEachIteration(data.filter("block = 0"), "squared")
     assert train_curve[-1] < train_curve[0]
     assert math.sqrt(min(res.curve)) < 0.5
     assert res.stopped_at == res.best_round + 5
 
 
-def test_a_larger_round_budget_repeats_the_leading_trees(spark):
+def test_more_rounds_repeat_the_leading_trees(spark):
     rng = np.random.default_rng(5)
     x = rng.normal(size=(400, 3))
     y = x[:, 0] - 0.5 * x[:, 1] + rng.normal(0, 0.2, 400)
@@ -238,4 +238,4 @@ def test_a_larger_round_budget_repeats_the_leading_trees(spark):
               "bagging_fraction": 0.7, "min_data_in_leaf": 5}
     short = boosting.fit_gbt(train, params, 10, seed=7, label="y").evaluateEachIteration(valid, "squared")
     long = boosting.fit_gbt(train, params, 20, seed=7, label="y").evaluateEachIteration(valid, "squared")
-    assert list(long[:10]) == pytest.approx(list(short), rel=1e-12)
+    assert list(long[:11]) == pytest.approx(list(short), rel=1e-12)
