@@ -9,6 +9,8 @@ the rows are written, without another scan.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from marketpanel.operators.clean import bronze_prices as clean_bars
 from marketpanel.operators.quality import raw_checks, require
 from marketpanel.operators.returns import FEATURE_OUTPUT, LABEL_OUTPUT, gold_panel
 from marketpanel.operators.winsorize import silver_prices as winsorized
+from marketpanel.plans.panel import PricePanel
 from marketpanel.schemas import BENCHMARK, HORIZON, INGEST_END, INGEST_START, RAW_PRICES
 from marketpanel.session import dataset_root
 from marketpanel.sources.feeds import read_source
@@ -41,6 +44,11 @@ class NightlyJob:
         self.horizon = horizon
         self.counts: dict[str, int] = {}
 
+    @cached_property
+    def version(self) -> str:
+        """A name for the landed files that the layers come from."""
+        return PricePanel(self.spark, self.data_dir, self.benchmark, self.start, self.end).version
+
     def _write(self, df: DataFrame, name: str, stage: str) -> DataFrame:
         obs = Observation(stage)
         stored = self.store.replace(df.observe(obs, F.count(F.lit(1)).alias("rows")), name)
@@ -54,6 +62,7 @@ class NightlyJob:
         # Per-ticker counts at ingest; reads only the ticker column of the stored table.
         self.store.replace(stored.groupBy("ticker").agg(F.count(F.lit(1)).alias("rows")),
                            "audit.ingest_counts")
+        self.store.commit(f"raw.prices_{self.version}", self.store.parts("raw.prices"))
         return stored
 
     def check_raw(self, raw: DataFrame) -> DataFrame:
@@ -84,7 +93,20 @@ class NightlyJob:
     def record_counts(self) -> DataFrame:
         rows = [(s, int(self.counts[s])) for s in STAGES if s in self.counts]
         df = self.spark.createDataFrame(rows, "stage string, rows bigint")
-        return self.store.replace(df, "audit.stage_counts")
+        stored = self.store.replace(df, "audit.stage_counts")
+        if len(rows) == len(STAGES):
+            self.store.commit(f"audit.stage_counts_{self.version}", self.store.parts("audit.stage_counts"))
+        return stored
+
+    def stored_raw(self) -> DataFrame:
+        """The raw table of these landed files; ingested first where there is none yet."""
+        name = f"raw.prices_{self.version}"
+        return self.store.read(name) if self.store.exists(name) else self.ingest()
+
+    def stored_counts(self) -> DataFrame:
+        """Row counts that the last whole run over these landed files recorded; without one, the job runs."""
+        name = f"audit.stage_counts_{self.version}"
+        return self.store.read(name) if self.store.exists(name) else self.run()["stage_counts"]
 
     def run(self, upto: str = "gold_labels") -> dict[str, DataFrame]:
         out: dict[str, DataFrame] = {}
@@ -132,9 +154,6 @@ def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check rows for the raw table; raises when any check fails."""
-    raw = ingest_prices(read_source(spark, data_dir, "price_responses"),
-                        read_source(spark, data_dir, "universe"))
-    checks = raw_checks(raw)
-    rows = require(checks)
+    """Check rows for the stored raw table; raises when any check fails."""
+    rows = require(raw_checks(NightlyJob(spark, data_dir).stored_raw()))
     return spark.createDataFrame(rows, "check string, observed string, expected string, passed boolean")

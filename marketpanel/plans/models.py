@@ -77,14 +77,19 @@ class ModelData:
         return LinearModel(list(FEATURE_COLUMNS), b, w,
                            {"alpha": self.chosen["alpha"], "l1_ratio": self.chosen["l1_ratio"]})
 
+    @property
+    def model_name(self) -> str:
+        """Named after the landed files, so that a model never explains or scores newer data than it was fitted on."""
+        return f"{BASELINE_MODEL}_{self.panel.version}"
+
     def save_model(self, model: LinearModel) -> None:
-        self.store.replace(model.terms(self.spark), BASELINE_MODEL)
+        self.store.replace(model.terms(self.spark), self.model_name)
 
     def load_model(self) -> LinearModel:
-        """The saved baseline; trained and saved first when this data folder has none yet."""
-        if not self.store.exists(BASELINE_MODEL):
+        """The saved baseline; trained and saved first when these landed files have none yet."""
+        if not self.store.exists(self.model_name):
             self.save_model(self.refit)
-        return LinearModel.from_terms(self.store.read(BASELINE_MODEL))
+        return LinearModel.from_terms(self.store.read(self.model_name))
 
 
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:

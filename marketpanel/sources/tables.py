@@ -49,10 +49,10 @@ class TableStore:
         if latest is None:
             return []
         lines = self.spark.read.text(f"{self.path(name)}/_commits/{latest}").collect()
-        return [f"{self.path(name)}/{part}" for part in json.loads(lines[0][0])]
+        return [part if ":/" in part or part.startswith("/") else f"{self.path(name)}/{part}" for part in json.loads(lines[0][0])]
 
     def commit(self, name: str, parts: list[str]) -> None:
-        """Make the table consist of these part folders."""
+        """Make the table consist of these part folders, which may belong to another table too."""
         latest = self._latest(name)
         turn = max(time.time_ns(), int(latest.split("-")[0]) + 1 if latest else 0)
         label = f"{turn:020d}-{uuid.uuid4().hex}.json"
