@@ -6,10 +6,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketpanel.plans import backtest, boosting, feeds, history, incremental, layers, models, reports
+from marketpanel.plans import backtest, boosting, feeds, history, incremental, layers, models, portfolio, reports
 from marketpanel.streaming import jobs as streams
 
-_MODULES = [layers, reports, feeds, models, boosting, backtest, incremental, history, streams]
+_MODULES = [layers, reports, feeds, models, boosting, backtest, incremental, history, portfolio, streams]
 
 
 def find(name: str) -> Callable[[SparkSession, str], DataFrame]:

@@ -174,4 +174,4 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows held by each layer, as recorded by a run of the nightly job."""
     from marketpanel.plans.layers import NightlyJob
 
-    return NightlyJob(spark, data_dir).run()["stage_counts"]
+    return NightlyJob(spark, data_dir).stored_counts()

@@ -97,6 +97,24 @@ ANALYST_ESTIMATES = T.StructType([
     T.StructField("expected_growth", T.DoubleType()),
 ])
 
+MACRO_OBSERVATIONS = T.StructType([
+    T.StructField("observation_id", T.LongType()),
+    T.StructField("currency", T.StringType()),
+    T.StructField("series", T.StringType()),
+    T.StructField("period", T.DateType()),
+    T.StructField("released_at", T.TimestampType()),
+    T.StructField("value", T.DoubleType()),
+])
+
+SECTOR_MEMBERS = T.StructType([
+    T.StructField("ticker", T.StringType()),
+    T.StructField("sector", T.StringType()),
+    T.StructField("fund_ticker", T.StringType()),
+    T.StructField("updated_at", T.TimestampType()),
+])
+
+FUND_RESPONSES = T.StructType([f for f in PRICE_RESPONSES.fields if f.name != "load_id"])
+
 SOURCE_SCHEMAS = {
     "price_responses": PRICE_RESPONSES,
     "vendor_files": VENDOR_FILES,
@@ -104,6 +122,9 @@ SOURCE_SCHEMAS = {
     "load_runs": LOAD_RUNS,
     "filings": FILINGS,
     "analyst_estimates": ANALYST_ESTIMATES,
+    "macro_observations": MACRO_OBSERVATIONS,
+    "sector_members": SECTOR_MEMBERS,
+    "fund_responses": FUND_RESPONSES,
 }
 
 RAW_PRICES = T.StructType([

@@ -2,7 +2,8 @@ import math
 
 import duckdb
 
-SOURCES = ["price_responses", "universe", "vendor_files", "load_runs", "filings", "analyst_estimates"]
+SOURCES = ["price_responses", "universe", "vendor_files", "load_runs", "filings", "analyst_estimates",
+           "sector_members", "fund_responses"]
 
 
 def duck(data_dir: str):
