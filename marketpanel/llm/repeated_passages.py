@@ -131,7 +131,8 @@ def find_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     mixed = firsts.groupBy("seed").agg(F.count(F.lit(1)).alias("extensions")).where("extensions > 1").select("seed")
     wanted = firsts.join(mixed, "seed").groupBy(F.col("first_id").alias("doc_id")).agg(
         F.collect_set("seed").alias("seeds"))
-    packed = texts.select("doc_id", _packed("text").alias("text"))
+    # Dealt out before the join, so that packing and unpacking never share a task and its two workers.
+    packed = texts.select("doc_id", _packed("text").alias("text")).repartition("doc_id")
     windows = _windows_of_seeds(packed.join(wanted, "doc_id").select("doc_id", "text", "seeds"), window)
     owners = windows.groupBy("key").agg(first)
     single = windows.join(owners, "key").where("doc_id > first_id").select("doc_id", "start", F.lit(1).alias("n"))
@@ -163,7 +164,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
                                            pa.array(kept, pa.binary())], names=["n_words", "n_removed", "text"])
 
     columns = [c for c in docs.columns if c not in ("n_words", "n_removed", "_spans", "_cut")]
-    packed = docs.select(*columns).withColumn("text", _packed(F.col("text").cast("binary")))
+    packed = docs.select(*columns).withColumn("text", _packed(F.col("text").cast("binary"))).repartition("doc_id")
     done = packed.join(spans, "doc_id", "left").withColumn("_cut", cut("text", "_spans"))
     return done.withColumn("text", F.col("_cut.text").cast("string")).select(
         *columns, F.col("_cut.n_words").alias("n_words"), F.col("_cut.n_removed").alias("n_removed"))
