@@ -163,6 +163,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array(words, pa.int64()), pa.array(removed, pa.int64()),
                                            pa.array(kept, pa.binary())], names=["n_words", "n_removed", "text"])
 
+    # A condition on the result must not make Spark cut every text a second time.
+    cut = cut.asNondeterministic()
     columns = [c for c in docs.columns if c not in ("n_words", "n_removed", "_spans", "_cut")]
     packed = docs.select(*columns).withColumn("text", _packed(F.col("text").cast("binary"))).repartition("doc_id")
     done = packed.join(spans, "doc_id", "left").withColumn("_cut", cut("text", "_spans"))
