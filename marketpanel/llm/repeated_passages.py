@@ -99,19 +99,26 @@ def _seed_runs(docs: DataFrame, window: int) -> DataFrame:
 
 
 def _windows_of_seeds(docs: DataFrame, window: int) -> DataFrame:
-    """Rows ``(key, doc_id, start)`` for the windows that elect one of a document's listed ``seeds``."""
+    """Rows ``(seed, key, doc_id, start)`` for the windows that elect one of a document's listed ``seeds``."""
     def windows(batches):
         for batch in batches:
             for doc_id, text, wanted in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
                 passages = Passages(zstandard.decompress(text.as_py()))
                 chosen = wanted.values.to_numpy(zero_copy_only=False).view(np.uint64)
-                starts = np.flatnonzero(np.isin(passages.seeds(window), chosen))
+                seeds = passages.seeds(window)
+                starts = np.flatnonzero(np.isin(seeds, chosen))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(passages.hashes(starts, starts + window).view(np.int64)),
+                    [pa.array(seeds[starts].view(np.int64)),
+                     pa.array(passages.hashes(starts, starts + window).view(np.int64)),
                      pa.array(np.full(len(starts), doc_id)), pa.array(starts.astype(np.int32))],
-                    names=["key", "doc_id", "start"])
+                    names=["seed", "key", "doc_id", "start"])
+
+    return docs.mapInArrow(windows, "seed long, key long, doc_id long, start int")
+
 
-    return docs.mapInArrow(windows, "key long, doc_id long, start int")
+def _in_earlier(rows: DataFrame, keys: list[str], firsts: DataFrame) -> DataFrame:
+    """The rows whose key an earlier document has too. ``firsts`` has one row a key, so Spark can split a key that many documents share."""
+    return rows.join(firsts, keys).where("doc_id > first_id")
 
 
 def find_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -119,23 +126,25 @@ def find_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(
         F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    runs = _seed_runs(texts, window)
+    # Tables of their own: texts are hashed once, and the joins below deal out both sides anew, which lets
+    # Spark split the keys that a great many documents share.
+    runs = _seed_runs(texts, window).checkpoint()
     # Most seeds occur once; the rest of the work is on the others.
     repeated = runs.groupBy("seed").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("seed")
     shared = runs.join(repeated, "seed").checkpoint()
 
     first = F.min("doc_id").alias("first_id")
-    firsts = shared.groupBy("seed", "extension").agg(first)
-    whole = shared.join(firsts, ["seed", "extension"]).where("doc_id > first_id").select("doc_id", "start", "n")
+    firsts = shared.groupBy("seed", "extension").agg(first).checkpoint()
+    whole = _in_earlier(shared, ["seed", "extension"], firsts).select("doc_id", "start", "n")
 
     mixed = firsts.groupBy("seed").agg(F.count(F.lit(1)).alias("extensions")).where("extensions > 1").select("seed")
     wanted = firsts.join(mixed, "seed").groupBy(F.col("first_id").alias("doc_id")).agg(
         F.collect_set("seed").alias("seeds"))
     # Dealt out before the join, so that packing and unpacking never share a task and its two workers.
     packed = texts.select("doc_id", _packed("text").alias("text")).repartition("doc_id")
-    windows = _windows_of_seeds(packed.join(wanted, "doc_id").select("doc_id", "text", "seeds"), window)
-    owners = windows.groupBy("key").agg(first)
-    single = windows.join(owners, "key").where("doc_id > first_id").select("doc_id", "start", F.lit(1).alias("n"))
+    windows = _windows_of_seeds(packed.join(wanted, "doc_id").select("doc_id", "text", "seeds"), window).checkpoint()
+    owners = windows.groupBy("seed", "key").agg(first).checkpoint()
+    single = _in_earlier(windows, ["seed", "key"], owners).select("doc_id", "start", F.lit(1).alias("n"))
     return whole.union(single)
 
 
