@@ -12,7 +12,7 @@ up all known rows again each month.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketpanel.functions import excess_return, ratio_return
@@ -121,6 +121,23 @@ def fit_turns(moments: DataFrame, shift_x, shift_y: float, alphas, l1_ratios, n_
         fit, "turn int, train_rows long, alpha double, l1_ratio double, weights array<double>")
 
 
+def turn_models(panel: DataFrame, ends: DataFrame, alphas, l1_ratios, benchmark: str = BENCHMARK,
+                min_known: int = MIN_KNOWN) -> DataFrame:
+    """The model of each month-end with at least ``min_known`` known rows; columns as in ``fit_turns``."""
+    training = panel.where(F.col("ticker") != benchmark).dropna(subset=[*FEATURE_COLUMNS, LABEL_COLUMN])
+    if training.isEmpty():
+        return panel.sparkSession.createDataFrame(
+            [], "turn int, train_rows long, alpha double, l1_ratio double, weights array<double>")
+    shift_x, shift_y = column_means(training)
+    return fit_turns(known_moments(training, ends, shift_x, shift_y, min_known), shift_x, shift_y,
+                     alphas, l1_ratios).checkpoint()
+
+
+def model_score() -> Column:
+    """Prediction of a row's ``weights`` without the intercept, which is the same for all rows of a turn."""
+    return sum((F.get("weights", F.lit(i)) * F.col(c) for i, c in enumerate(FEATURE_COLUMNS)), F.lit(0.0))
+
+
 def walk_forward(panel: DataFrame, alphas, l1_ratios, benchmark: str = BENCHMARK,
                  min_known: int = MIN_KNOWN) -> DataFrame:
     """One row per month-end that has a next one and at least ``min_known`` known rows.
@@ -132,14 +149,7 @@ def walk_forward(panel: DataFrame, alphas, l1_ratios, benchmark: str = BENCHMARK
     should be stored.
     """
     ends = month_ends(panel, benchmark).checkpoint()
-    training = panel.where(F.col("ticker") != benchmark).dropna(subset=[*FEATURE_COLUMNS, LABEL_COLUMN])
-    if training.isEmpty():
-        models = panel.sparkSession.createDataFrame(
-            [], "turn int, train_rows long, alpha double, l1_ratio double, weights array<double>")
-    else:
-        shift_x, shift_y = column_means(training)
-        models = fit_turns(known_moments(training, ends, shift_x, shift_y, min_known), shift_x, shift_y,
-                           alphas, l1_ratios).checkpoint()
+    models = turn_models(panel, ends, alphas, l1_ratios, benchmark, min_known)
     months = ends.where(F.col("next_date").isNotNull()).join(models, "turn").drop("month")
 
     # The last price of each ticker in every turn; a turn's own month-end is its last day.
@@ -149,10 +159,8 @@ def walk_forward(panel: DataFrame, alphas, l1_ratios, benchmark: str = BENCHMARK
     today = join_small(panel, months, "date", "inner").join(later, ["ticker", "turn"], "left")
     held = today.withColumn("ret", ratio_return(F.coalesce("later", "filled"), F.col("filled")))
 
-    # The intercept is the same for all and leaves no trace in the distance from the mean.
-    score = sum((F.get("weights", F.lit(i)) * F.col(c) for i, c in enumerate(FEATURE_COLUMNS)), F.lit(0.0))
     scored = (held.where((F.col("ticker") != benchmark) & (F.col("adj_close") > 0)).dropna(subset=FEATURE_COLUMNS)
-              .withColumn("score", score))
+              .withColumn("score", model_score()))
     above = F.greatest(F.col("score") - F.avg("score").over(Window.partitionBy("turn")), F.lit(0.0))
     portfolio = scored.withColumn("above", above).groupBy("turn").agg(
         F.count(F.lit(1)).alias("candidates"),

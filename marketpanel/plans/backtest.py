@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketpanel.operators import walk_forward
+from marketpanel.operators import price_targets, walk_forward
 from marketpanel.plans.models import ALPHAS, L1_RATIOS
 from marketpanel.plans.panel import PricePanel
 from marketpanel.session import ensure_checkpoint_dir
@@ -22,3 +22,10 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def information_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Information ratio of the walk-forward portfolio, from its monthly returns over the benchmark's."""
     return walk_forward.information_ratio(walk_forward_backtest(spark, data_dir), INFORMATION_RATIO_TARGET)
+
+
+def price_target_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twelve-month price targets of every security and month, in bands that are to hold 80% of later prices."""
+    ensure_checkpoint_dir(spark)
+    panel = walk_forward.outcome_panel(PricePanel(spark, data_dir).silver).checkpoint()
+    return price_targets.price_target_ranges(panel, ALPHAS, L1_RATIOS)
