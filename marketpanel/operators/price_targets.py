@@ -17,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketpanel.functions import ratio_return
 from marketpanel.operators.returns import forward_return, join_small, series_window
 from marketpanel.operators.walk_forward import MIN_KNOWN, model_score, month_ends, turn_models, with_turn
 from marketpanel.schemas import BENCHMARK, FEATURE_COLUMNS, HORIZON
@@ -26,20 +25,24 @@ from marketpanel.schemas import BENCHMARK, FEATURE_COLUMNS, HORIZON
 COVERAGE = 80
 #: Steps in which errors are counted, per unit of volatility.
 STEPS = 100
+#: Smaller daily moves are rounding of the price.
+LEAST_MOVE = 1e-6
 
 
 def forecasts(panel: DataFrame, ends: DataFrame, models: DataFrame, benchmark: str = BENCHMARK,
               periods: int = HORIZON) -> DataFrame:
     """Score, volatility and later return of every security at each month-end that has a model.
 
-    ``volatility`` is the deviation of daily returns over the last ``periods``
-    sessions, scaled to ``periods`` sessions; ``outcome`` is NULL while unknown.
+    ``volatility`` is the geometric mean of the daily moves over the last
+    ``periods`` sessions, scaled to ``periods`` sessions. A price that is off by a
+    factor of 100 for a day hardly changes it, and would rule a standard
+    deviation. ``outcome`` is NULL while unknown.
     """
     past = series_window().rowsBetween(1 - periods, Window.currentRow)
-    daily = panel.where(F.col("ticker") != benchmark).withColumn(
-        "_daily", ratio_return(F.col("filled"), F.lag("filled").over(series_window())))
+    move = F.abs(F.ln(F.try_divide(F.col("filled"), F.lag("filled").over(series_window()))))
+    daily = panel.where(F.col("ticker") != benchmark).withColumn("_move", F.when(move > LEAST_MOVE, F.ln(move)))
     series = daily.withColumns({
-        "volatility": F.stddev_samp("_daily").over(past) * periods ** 0.5,
+        "volatility": F.exp(F.avg("_move").over(past)) * periods ** 0.5,
         "outcome": forward_return("filled", periods),
         "outcome_on": F.lead("date", periods).over(series_window())})
     today = join_small(series, ends.join(models, "turn").select("date", "turn", "weights"), "date", "inner")

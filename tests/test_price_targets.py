@@ -7,8 +7,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from marketpanel.operators.price_targets import error_bands, price_target_ranges
-from marketpanel.operators.walk_forward import outcome_panel
+from marketpanel.operators.price_targets import error_bands, forecasts, price_target_ranges
+from marketpanel.operators.walk_forward import month_ends, outcome_panel
 
 
 def test_bands_use_the_errors_known_by_each_turn(spark):
@@ -52,6 +52,17 @@ def test_bands_hold_four_fifths_of_later_prices(spark, walks):
     assert found.date.max() == datetime.date(2023, 9, 29)  # the latest month has targets, though no outcome
 
 
+def test_one_wrong_price_hardly_moves_the_band(spark, walks):
+    """One made-up price is off by a factor of 100 for a day."""
+    wrong = (F.col("ticker") == "T05") & (F.col("date") == F.lit(datetime.date(2023, 6, 14)))
+    off = walks.withColumn("adj_close", F.when(wrong, F.col("adj_close") * 100).otherwise(F.col("adj_close")))
+    ends = month_ends(walks).where("month = '2023-09-01'")
+    models = ends.select("turn", F.array(*[F.lit(0.0)] * 7).alias("weights"))
+    before, after = (forecasts(outcome_panel(silver), ends, models).where("ticker = 'T05'").first().volatility
+                     for silver in (walks, off))
+    assert after == pytest.approx(before, rel=0.1)
+
+
 def test_later_prices_do_not_change_earlier_targets(spark, walks):
     cut = datetime.date(2022, 6, 30)
     day = F.col("date") == F.lit(cut)
