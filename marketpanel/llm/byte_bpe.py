@@ -103,6 +103,7 @@ class _WordIds(dict):
         super().__init__()
         self.tokenizer, self.lead, self.bare = tokenizer, lead, self if bare is None else bare
         self.spelling = str.maketrans({chr(b): c for b, c in byte_characters().items()})
+        self.spelled_lead = lead.translate(self.spelling)
 
     def _merged(self, spelled: str) -> bytes:
         return array("I", [t.id for t in self.tokenizer.model.tokenize(spelled)]).tobytes()
@@ -117,7 +118,9 @@ class _WordIds(dict):
         """Ids of a part of a word that the split pattern never joins with what follows."""
         ids = self.get(part)
         if ids is None:
-            if letters:
+            if letters and part.isascii():  # letters of ASCII stand for themselves
+                ids = self._merged(self.spelled_lead + part)
+            elif letters:
                 ids = self._merged((self.lead + part).encode().decode("latin-1").translate(self.spelling))
             else:
                 pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(self.lead + part)
@@ -126,6 +129,8 @@ class _WordIds(dict):
         return ids
 
     def __missing__(self, word: str) -> bytes:
+        if word.isalpha():
+            return self._part(word, True)
         found, table, at = [], self, 0
         while at < len(word):
             stem = _LETTERS.match(word, at)
