@@ -72,16 +72,13 @@ def known_moments(training: DataFrame, ends: DataFrame, shift_x, shift_y: float,
     ``training`` holds complete rows with ``known_on``. Blocks are those of
     ``with_blocks`` in ticker-major order over the known rows alone.
     """
-    running = series_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    terms = products(FEATURE_COLUMNS, LABEL_COLUMN, shift_x, shift_y)
-    sums = with_turn(training, ends, "known_on").select(
-        "ticker", "turn", *[F.sum(c).over(running).alias(name) for name, c in terms.items()]).withColumn(
-        "row", F.col("n").cast("long")).checkpoint()
+    placed_rows = with_turn(training, ends, "known_on").select("ticker", "date", "turn", *FEATURE_COLUMNS, LABEL_COLUMN)
 
     # Known rows of each ticker at every turn from its first known row on.
-    steps = sums.groupBy("ticker", "turn").agg(F.max("row").alias("known"))
-    until = F.coalesce(F.lead("turn").over(Window.partitionBy("ticker").orderBy("turn")), F.lit(ends.count() + 1))
-    steps = steps.withColumn("until", until).where("turn < until")
+    by_turn = Window.partitionBy("ticker").orderBy("turn")
+    steps = placed_rows.groupBy("ticker", "turn").agg(F.count(F.lit(1)).alias("new")).select(
+        "ticker", "turn", F.sum("new").over(by_turn).alias("known"),
+        F.coalesce(F.lead("turn").over(by_turn), F.lit(ends.count() + 1)).alias("until")).where("turn < until")
     counts = steps.select("ticker", "known", F.explode(F.sequence("turn", F.col("until") - 1)).alias("turn"))
 
     turn = Window.partitionBy("turn")
@@ -91,12 +88,24 @@ def known_moments(training: DataFrame, ends: DataFrame, shift_x, shift_y: float,
     stop = F.col("rows") - size * (n_splits - F.col("block"))
     start = F.when(F.col("block") == 0, F.lit(0)).otherwise(stop - size)
     parts = placed.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_splits)))).select(
-        "ticker", "turn", "block", F.greatest(start - F.col("before"), F.lit(0)).alias("lo"),
+        "ticker", "turn", "block", "known", F.greatest(start - F.col("before"), F.lit(0)).alias("lo"),
         F.least(stop - F.col("before"), F.col("known")).alias("hi")).where("lo < hi")
-    edges = parts.select("ticker", "turn", "block", F.inline(F.array(
+    edges = parts.select("ticker", "turn", "block", "known", F.inline(F.array(
         F.struct(F.col("hi").alias("row"), F.lit(1.0).alias("sign")),
-        F.struct(F.col("lo").alias("row"), F.lit(-1.0).alias("sign"))))).where("row > 0")
-    return edges.join(sums.drop("turn"), ["ticker", "row"]).groupBy("turn", "block").agg(
+        F.struct(F.col("lo").alias("row"), F.lit(-1.0).alias("sign"))))).where("row > 0").checkpoint()
+
+    # Rows are dealt out before their products are made, which are many times as wide. Of the running sums only
+    # those go on that a block can end at: each ticker's last row of a turn, and the few rows, a handful a turn,
+    # where one block ends and the next begins within a ticker.
+    cuts = edges.where("row <> known").select("ticker", "row", F.lit(True).alias("cut")).distinct()
+    series = series_window()
+    running = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    terms = products(FEATURE_COLUMNS, LABEL_COLUMN, shift_x, shift_y)
+    sums = placed_rows.repartition("ticker").select(
+        "ticker", F.lead("turn").over(series).eqNullSafe(F.col("turn")).alias("goes_on"),
+        *[F.sum(c).over(running).alias(name) for name, c in terms.items()]).withColumn("row", F.col("n").cast("long"))
+    ends_of_blocks = join_small(sums, cuts, ["ticker", "row"]).where("cut OR NOT goes_on").drop("cut", "goes_on")
+    return edges.drop("known").join(ends_of_blocks, ["ticker", "row"]).groupBy("turn", "block").agg(
         *[F.sum(F.col("sign") * F.col(name)).alias(name) for name in terms])
 
 

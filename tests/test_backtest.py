@@ -1,14 +1,17 @@
 """The walk-forward back-test and its information ratio against plain Python on the same silver rows."""
 
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
 
-from marketpanel.operators.walk_forward import information_ratio, month_ends, outcome_panel, walk_forward, with_turn
+from marketpanel.operators.walk_forward import (information_ratio, known_moments, month_ends, outcome_panel, walk_forward,
+                                                with_turn)
 from marketpanel.plans import backtest
 from marketpanel.plans.panel import PricePanel
-from marketpanel.schemas import FEATURE_COLUMNS
+from marketpanel.schemas import FEATURE_COLUMNS, LABEL_COLUMN
+from marketpanel.session import ensure_checkpoint_dir
 from tests.test_model_jobs import GRID, SPLITS, errors, fit
 
 YEAR = 252
@@ -95,3 +98,14 @@ def test_information_ratio(spark):
     assert got.months == 3 and got.met
     assert got.information_ratio == pytest.approx(0.5 * 12 ** 0.5)
     assert information_ratio(months.limit(1), 0.6).first().information_ratio is None
+
+
+def test_running_sums_of_every_row_are_not_kept(spark, small_dir):
+    folder = Path(ensure_checkpoint_dir(spark).removeprefix("file:"))
+    panel = outcome_panel(PricePanel(spark, small_dir).silver)
+    training = panel.where("ticker <> 'SPY'").dropna(subset=[*FEATURE_COLUMNS, LABEL_COLUMN]).checkpoint()
+    ends = month_ends(panel).checkpoint()
+    before = set(folder.rglob("part-*"))
+    moments = known_moments(training, ends, [0.0] * len(FEATURE_COLUMNS), 0.0)
+    assert moments.count() > 0
+    assert sum(f.stat().st_size for f in set(folder.rglob("part-*")) - before) < 100 * training.count()
