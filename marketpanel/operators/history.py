@@ -30,16 +30,18 @@ def price_versions(bars: DataFrame) -> DataFrame:
     the version that still holds.
     """
     values = F.struct(*BAR_VALUES)
-    arrival = Window.partitionBy("ticker", "date").orderBy("received_at", "response_id")
-    changed = ~F.lag(values).over(arrival).eqNullSafe(values)
-    versions = (bars.withColumn("_changed", changed.cast("bigint"))
-                    .withColumn("version", F.sum("_changed").over(arrival))
-                    .groupBy("ticker", "date", "version")
-                    .agg(F.first(values).alias("_bar"), F.min("received_at").alias("known_from"),
-                         F.count(F.lit(1)).alias("deliveries")))
-    following = Window.partitionBy("ticker", "date").orderBy("version")
-    return versions.select("ticker", "date", "version", "_bar.*", "known_from",
-                           F.lead("known_from").over(following).alias("known_to"), "deliveries")
+    bar = Window.partitionBy("ticker", "date")
+    arrival = bar.orderBy("received_at", "response_id")
+    # A version is the delivery that starts it and those up to the next one that does. All windows share one
+    # sort, and nothing is grouped, so a task holds its bars once for each of the two orders they are read in.
+    placed = bars.select("ticker", "date", *BAR_VALUES, "received_at", "response_id",
+                         (~F.lag(values).over(arrival).eqNullSafe(values)).alias("_changed"),
+                         F.row_number().over(arrival).alias("_turn"), F.count(F.lit(1)).over(bar).alias("_all"))
+    starts = placed.where("_changed")
+    until = F.coalesce(F.lead("_turn").over(arrival), F.col("_all") + 1)
+    return starts.select("ticker", "date", F.row_number().over(arrival).cast("bigint").alias("version"), *BAR_VALUES,
+                         F.col("received_at").alias("known_from"), F.lead("received_at").over(arrival).alias("known_to"),
+                         (until - F.col("_turn")).alias("deliveries"))
 
 
 def delivery_factors(bars: DataFrame) -> DataFrame:

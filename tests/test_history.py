@@ -55,3 +55,9 @@ def test_returning_values_start_a_new_version(spark):
     got = history.price_versions(bars).orderBy("version").collect()
     assert [(r.version, r.close, r.known_from, r.known_to, r.deliveries) for r in got] == [
         (1, 1.0, 1, 3, 2), (2, 2.0, 3, 4, 1), (3, 1.0, 4, None, 1)]
+
+
+def test_versions_sort_the_bars_twice_at_most(spark, small_dir):
+    """Once to choose among repeated bars and once by arrival; a task holds what it sorts."""
+    bars = history.delivered_bars(PricePanel(spark, small_dir).raw_with("response_id", "received_at"))
+    assert history.price_versions(bars)._jdf.queryExecution().executedPlan().toString().count("Sort [") <= 2
