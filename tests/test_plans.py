@@ -2,6 +2,7 @@
 
 from marketpanel.operators.clean import bronze_prices
 from marketpanel.operators.returns import gold_panel
+from marketpanel.plans.models import ModelData
 from marketpanel.plans.panel import PricePanel
 
 
@@ -21,6 +22,12 @@ def test_dedup_trims_duplicates_before_the_shuffle(spark, small_dir):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def test_bars_and_training_rows_are_stored_once(spark, small_dir):
+    panel, data = PricePanel(spark, small_dir), ModelData(spark, small_dir)
+    assert set(panel.silver.inputFiles()) == set(panel.bronze.inputFiles())
+    assert set(data.blocks.inputFiles()) == set(data.training.inputFiles())
+
+
 def test_gold_ignores_partitioning(spark, small_dir):
     silver = PricePanel(spark, small_dir).silver
     a = sorted(map(tuple, gold_panel(silver.repartition(3)).collect()), key=repr)
