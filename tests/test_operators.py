@@ -37,6 +37,12 @@ def test_cleaning_filters_before_dedup(spark):
     assert out[day(6)]["adj_close"] is None
 
 
+def test_bars_are_dealt_out_before_they_are_sorted(spark):
+    """A task that reads a whole landed file must not sort it."""
+    plan = bronze_prices(bars(spark, [(1, 10.0, 10.0, 100)]))._jdf.queryExecution().executedPlan().toString()
+    assert "Sort [" in plan and "Sort [" not in plan.partition("Exchange ")[2]
+
+
 def test_cleaning_ignores_partitioning(spark):
     raw = bars(spark, [(d % 7, float(d % 5 + 1), float(d % 3 + 1), (d * 37) % 11 + 1) for d in range(200)])
     a = sorted(bronze_prices(raw.repartition(7)).collect())
