@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marketpanel.operators import boosting, folds, linear, quality, returns, winsorize
+from marketpanel.operators import boosting, folds, linear, partitioning, quality, returns, winsorize
 from marketpanel.operators.clean import bronze_prices, reject_reason
 from marketpanel.operators.explain import linear_shap, shap_importance
 from marketpanel.operators.metrics import regression_metrics
@@ -43,6 +43,14 @@ def test_bars_are_dealt_out_before_they_are_sorted(spark):
     assert "Sort [" in plan and "Sort [" not in plan.partition("Exchange ")[2]
 
 
+def test_long_tables_of_series_are_sorted_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "SORTED_ROWS", 5)
+    prices = spark.range(500).selectExpr("CAST(id % 50 AS STRING) AS ticker", "date_add('2024-01-01', CAST(id AS INT)) AS date",
+                                         "CAST(id AS DOUBLE) AS adj_close")
+    filled = returns.with_filled(prices)
+    assert filled.rdd.getNumPartitions() == 100 and filled.where("_filled = adj_close").count() == 500
+
+
 def test_cleaning_ignores_partitioning(spark):
     raw = bars(spark, [(d % 7, float(d % 5 + 1), float(d % 3 + 1), (d * 37) % 11 + 1) for d in range(200)])
     a = sorted(bronze_prices(raw.repartition(7)).collect())
