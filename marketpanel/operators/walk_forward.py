@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from marketpanel.functions import excess_return, ratio_return
 from marketpanel.operators.linear import (column_means, least_error, moments_of, products, solve_elastic_net,
                                           squared_error, total)
+from marketpanel.operators.partitioning import by_series
 from marketpanel.operators.returns import (forward_return, join_benchmark, join_small, momentum, series_window,
                                            split_benchmark, with_filled)
 from marketpanel.schemas import BENCHMARK, FEATURE_COLUMNS, HORIZON, LABEL_COLUMN
@@ -94,14 +95,14 @@ def known_moments(training: DataFrame, ends: DataFrame, shift_x, shift_y: float,
         F.struct(F.col("hi").alias("row"), F.lit(1.0).alias("sign")),
         F.struct(F.col("lo").alias("row"), F.lit(-1.0).alias("sign"))))).where("row > 0").checkpoint()
 
-    # Rows are dealt out before their products are made, which are many times as wide. Of the running sums only
-    # those go on that a block can end at: each ticker's last row of a turn, and the few rows, a handful a turn,
-    # where one block ends and the next begins within a ticker.
+    # Rows are dealt out and sorted before their products are made, which are many times as wide. Of the running
+    # sums only those go on that a block can end at: each ticker's last row of a turn, and the few rows, a handful
+    # a turn, where one block ends and the next begins within a ticker.
     cuts = edges.where("row <> known").select("ticker", "row", F.lit(True).alias("cut")).distinct()
     series = series_window()
     running = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     terms = products(FEATURE_COLUMNS, LABEL_COLUMN, shift_x, shift_y)
-    sums = placed_rows.repartition("ticker").select(
+    sums = by_series(placed_rows).sortWithinPartitions("ticker", "date").select(
         "ticker", F.lead("turn").over(series).eqNullSafe(F.col("turn")).alias("goes_on"),
         *[F.sum(c).over(running).alias(name) for name, c in terms.items()]).withColumn("row", F.col("n").cast("long"))
     ends_of_blocks = join_small(sums, cuts, ["ticker", "row"]).where("cut OR NOT goes_on").drop("cut", "goes_on")

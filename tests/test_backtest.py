@@ -109,3 +109,13 @@ def test_running_sums_of_every_row_are_not_kept(spark, small_dir):
     moments = known_moments(training, ends, [0.0] * len(FEATURE_COLUMNS), 0.0)
     assert moments.count() > 0
     assert sum(f.stat().st_size for f in set(folder.rglob("part-*")) - before) < 100 * training.count()
+
+
+def test_rows_are_sorted_before_their_products_are_made(spark, small_dir):
+    """The products are many times as wide as the rows."""
+    panel = outcome_panel(PricePanel(spark, small_dir).silver)
+    training = panel.where("ticker <> 'SPY'").dropna(subset=[*FEATURE_COLUMNS, LABEL_COLUMN]).checkpoint()
+    moments = known_moments(training, month_ends(panel).checkpoint(), [0.0] * len(FEATURE_COLUMNS), 0.0)
+    lines = moments._jdf.queryExecution().executedPlan().toString().splitlines()
+    below = [after for line, after in zip(lines, lines[1:]) if "Sort [ticker" in line and "date" in line.partition("]")[0]]
+    assert below and all("Exchange" in line for line in below)
