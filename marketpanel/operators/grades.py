@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from marketpanel.functions import nan_to_null, ratio_return
 from marketpanel.operators.history import utc_date
+from marketpanel.operators.partitioning import by_series
 from marketpanel.operators.returns import join_small, with_filled
 from marketpanel.operators.walk_forward import month_ends, with_turn
 from marketpanel.schemas import BENCHMARK
@@ -56,21 +57,21 @@ def graded_figures(known: DataFrame, universe: DataFrame, observations: DataFram
 
 def security_grades(figures: DataFrame, weights: dict[str, float] = WEIGHTS) -> DataFrame:
     """``date, ticker``, a score for each figure and ``grade``; NULL where there is nothing to grade."""
-    listed = figures.select("date", "ticker", F.explode(F.array(*(
-        F.struct(F.lit(name).alias("figure"), F.col(name).alias("value")) for name in weights))).alias("_f")).select(
-        "date", "ticker", "_f.*")
-    # The figures of one date; securities without one are not ranked.
-    day = Window.partitionBy("date", "figure", F.col("value").isNull())
-    others, below = F.count(F.lit(1)).over(day) - 1, F.rank().over(day.orderBy("value")) - 1
-    ties = F.count(F.lit(1)).over(Window.partitionBy("date", "figure", "value")) - 1
-    share = F.when(F.col("others") == 0, 0.5).otherwise((F.col("below") + F.col("ties") / 2) / F.col("others"))
-    scored = listed.withColumns({"others": others, "below": below, "ties": ties}).withColumn(
-        "score", F.when(F.col("value").isNotNull(), BEST * share))
-    weight = F.element_at(F.create_map(*(F.lit(x) for pair in weights.items() for x in pair)), F.col("figure"))
-    known = F.when(F.col("score").isNotNull(), weight)
+    # One shuffle by date serves all figures; each then takes a sort of its own, with missing values last.
+    day, scores = Window.partitionBy("date"), {}
+    for name in weights:
+        order = day.orderBy(F.asc_nulls_last(name))
+        others, below = F.count(name).over(day) - 1, F.rank().over(order) - 1
+        ties = F.count(name).over(order.rangeBetween(Window.currentRow, Window.currentRow)) - 1
+        share = F.when(others == 0, 0.5).otherwise(F.try_divide(below + ties / 2, others))
+        scores[name] = F.when(F.col(name).isNotNull(), BEST * share)
+    scored = by_series(figures.select("date", "ticker", *weights), "date").select(
+        "date", "ticker", *(score.alias(name) for name, score in scores.items()))
+    gained = sum(F.coalesce(F.col(name) * weight, F.lit(0.0)) for name, weight in weights.items())
+    known = sum(F.when(F.col(name).isNotNull(), weight).otherwise(0.0) for name, weight in weights.items())
     return scored.groupBy("date", "ticker").agg(
-        *(F.max(F.when(F.col("figure") == name, F.col("score"))).alias(name) for name in weights),
-        F.try_divide(F.sum(F.col("score") * weight), F.sum(known)).alias("grade"))
+        *(F.max(name).alias(name) for name in weights),
+        F.try_divide(F.sum(gained), F.sum(known)).alias("grade"))
 
 
 def holdings(grades: DataFrame, ends: DataFrame, share: float = HELD_SHARE) -> DataFrame:

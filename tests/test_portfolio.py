@@ -29,6 +29,14 @@ def test_grades_rank_within_each_date_and_share_missing_weights(spark):
     assert found[3, "A"] == (2.5, None, None, None, 2.5)
 
 
+def test_grades_take_one_shuffle(spark):
+    """All figures are ranked where the securities of a date lie."""
+    figures = spark.createDataFrame([(D(2024, 1, 2), "A", 0.1, 0.5, 0.01, 99.0)], "date date, ticker string, " + ", ".join(
+        f"{name} double" for name in grades.WEIGHTS))
+    plan = grades.security_grades(figures)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and "Generate" not in plan
+
+
 def test_macro_figures_count_from_their_release(spark):
     days = spark.createDataFrame([("EUR", D(2024, 3, d)) for d in (1, 10, 11, 20, 25)] + [(None, D(2024, 3, 1))], "currency string, date date")
 
