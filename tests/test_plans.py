@@ -33,3 +33,11 @@ def test_gold_ignores_partitioning(spark, small_dir):
     a = sorted(map(tuple, gold_panel(silver.repartition(3)).collect()), key=repr)
     b = sorted(map(tuple, gold_panel(silver.repartition(11, "date")).collect()), key=repr)
     assert a == b
+
+
+def test_stored_bars_are_not_sorted_by_the_tasks_that_read_them(spark, small_dir, monkeypatch):
+    built = {}
+    monkeypatch.setattr(PricePanel, "stored", lambda self, layer, build: built.setdefault(layer, build()))
+    plan = PricePanel(spark, small_dir).bronze._jdf.queryExecution().executedPlan().toString()
+    sorts = plan.rpartition("Sort [")[2]
+    assert "hashpartitioning(response_id" in sorts and "price_responses" in sorts.partition("hashpartitioning(response_id")[2]
