@@ -13,7 +13,7 @@ Matches that touch or overlap join into maximal repeats.
 
 from __future__ import annotations
 
-import re
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,18 +28,71 @@ from marketpanel.session import ensure_checkpoint_dir
 WINDOW_WORDS = 50
 SEED_WORDS = 20
 
-_WORD = re.compile(rb"[^\x20\x09-\x0D]+")
+#: Most bytes of a word that is hashed together with others, eight bytes at a time.
+SHORT_WORD = 64
+#: Bytes of text from which words are hashed; shorter texts wait for others.
+HASHED_BYTES = 1 << 17
+
+_BLANK = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+#: What keeps the first 0 to 8 of eight bytes.
+_FIRST = np.array([(1 << 8 * k) - 1 for k in range(9)], np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 _BACK = pow(_BASE, -1, 1 << 64)
 
 
+def word_spans(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of a text starts and ends, in bytes."""
+    blanks = np.flatnonzero(_BLANK[np.frombuffer(text, np.uint8)])
+    starts, ends = np.append(0, blanks + 1), np.append(blanks, len(text))
+    words = starts < ends
+    return starts[words], ends[words]
+
+
+def _mixed(numbers: np.ndarray) -> np.ndarray:
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        numbers = (numbers ^ numbers >> np.uint64(shift)) * np.uint64(factor)
+    return numbers ^ numbers >> np.uint64(31)
+
+
+def _hashes(text: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    sizes = ends - starts
+    eights = np.ndarray(len(text) + 1, "V8", text + bytes(8), strides=(1,))  # the eight bytes from each place on
+    hashes = _mixed(eights[starts].view("<u8") & _FIRST[np.minimum(sizes, 8)]) + sizes.astype(np.uint64)
+    for at in range(8, SHORT_WORD, 8):
+        longer = np.flatnonzero(sizes > at)
+        if not len(longer):
+            break
+        more = eights[starts[longer] + at].view("<u8") & _FIRST[np.minimum(sizes[longer] - at, 8)]
+        hashes[longer] = _mixed(hashes[longer] ^ more)
+    for k in np.flatnonzero(sizes > SHORT_WORD):
+        hashes[k] = xxhash.xxh3_64_intdigest(text[starts[k]:ends[k]])
+    return hashes
+
+
+def word_hashes(texts: Iterable[bytes]) -> Iterator[np.ndarray]:
+    """The hashes of each text's words. Short texts are hashed together, since calls for each word or text take most of the time."""
+    def hashed(group: list[bytes]) -> list[np.ndarray]:
+        joined = b" ".join(group)
+        starts, ends = word_spans(joined)
+        nexts = np.cumsum([len(text) + 1 for text in group])[:-1]
+        return np.split(_hashes(joined, starts, ends), np.searchsorted(starts, nexts))
+
+    group, size = [], 0
+    for text in texts:
+        group.append(text)
+        size += len(text)
+        if size >= HASHED_BYTES:
+            yield from hashed(group)
+            group, size = [], 0
+    if group:
+        yield from hashed(group)
+
+
 class Passages:
-    """Hashes of the runs of words of one text."""
+    """Hashes of the runs of words of one text, from the hashes of its words."""
 
-    def __init__(self, text: bytes):
-        words = text.split()
-        self.n = len(words)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, self.n)
+    def __init__(self, hashes: np.ndarray):
+        self.n = len(hashes)
         self.up = self._powers(_BASE)
         self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * self._powers(_BACK)[: self.n])])
 
@@ -82,8 +135,8 @@ def _seed_runs(docs: DataFrame, window: int) -> DataFrame:
     def runs(batches):
         for batch in batches:
             found = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                passages = Passages(text.as_py())
+            for doc_id, words in zip(batch.column(0).to_pylist(), word_hashes(t.as_py() for t in batch.column(1))):
+                passages = Passages(words)
                 if passages.n < window:
                     continue
                 seeds = passages.seeds(window)
@@ -102,8 +155,9 @@ def _windows_of_seeds(docs: DataFrame, window: int) -> DataFrame:
     """Rows ``(seed, key, doc_id, start)`` for the windows that elect one of a document's listed ``seeds``."""
     def windows(batches):
         for batch in batches:
-            for doc_id, text, wanted in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
-                passages = Passages(zstandard.decompress(text.as_py()))
+            texts = (zstandard.decompress(t.as_py()) for t in batch.column(1))
+            for doc_id, words, wanted in zip(batch.column(0).to_pylist(), word_hashes(texts), batch.column(2)):
+                passages = Passages(words)
                 chosen = wanted.values.to_numpy(zero_copy_only=False).view(np.uint64)
                 seeds = passages.seeds(window)
                 starts = np.flatnonzero(np.isin(seeds, chosen))
@@ -165,7 +219,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
         for packed, found in zip(texts, repeats):
             text = zstandard.decompress(packed.as_py()) if packed.is_valid else None
             if text is None or not found.is_valid:
-                rows.append((len((text or b"").split()), 0, text))
+                rows.append((len(word_spans(text or b"")[0]), 0, text))
             else:
                 rows.append(_without(text, found.values, window))
         words, removed, kept = zip(*rows) if rows else ((), (), ())
@@ -183,7 +237,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
 
 def _without(text: bytes, spans: pa.StructArray, window: int) -> tuple[int, int, bytes]:
     """Words, removed words and what is left of a text when its repeats are cut out."""
-    words = [m.span() for m in _WORD.finditer(text)]
+    words, _ = word_spans(text)
     edges = np.zeros(len(words) + 1, np.int64)
     starts = spans.field("start").to_numpy(zero_copy_only=False)
     ends = starts + spans.field("n").to_numpy(zero_copy_only=False) + window - 1
@@ -193,7 +247,7 @@ def _without(text: bytes, spans: pa.StructArray, window: int) -> tuple[int, int,
     turns = np.flatnonzero(np.diff(np.concatenate([[False], inside, [False]]).astype(np.int8)))
     kept, at = [], 0
     for first, last in turns.reshape(-1, 2):  # words from first up to last go, with the blanks after them
-        kept.append(text[at:words[first][0]])
-        at = words[last][0] if last < len(words) else len(text)
+        kept.append(text[at:words[first]])
+        at = words[last] if last < len(words) else len(text)
     kept.append(text[at:])
     return len(words), int(inside.sum()), b"".join(kept)

@@ -68,6 +68,19 @@ def test_removed_passages_match_brute_force(spark, odd_texts, no_docs):
     assert repeated_passages.remove_repeats(no_docs).count() == 0
 
 
+def test_words_are_hashed_many_at_a_time(monkeypatch):
+    """Made-up texts. Equal words have equal hashes wherever they stand, and only long words are hashed one by one."""
+    calls, digest = [], repeated_passages.xxhash.xxh3_64_intdigest
+    monkeypatch.setattr(repeated_passages.xxhash, "xxh3_64_intdigest", lambda word: calls.append(word) or digest(word))
+    monkeypatch.setattr(repeated_passages, "HASHED_BYTES", 3000)
+    texts = [b"", b" \x0b", *(prose(k, 50).encode() for k in range(40)), b"a\x00 a \x1c", b"".join(b" " + b"x" * k for k in range(90)), b""]
+    found = [repeated_passages.Passages(words).windows(1).tolist() for words in repeated_passages.word_hashes(texts)]
+    assert [len(hashes) for hashes in found] == [len(text.split()) for text in texts]
+    pairs = {pair for text, hashes in zip(texts, found) for pair in zip(text.split(), hashes)}
+    assert len(pairs) == len({word for word, _ in pairs}) == len({seen for _, seen in pairs})
+    assert calls and all(len(word) > repeated_passages.SHORT_WORD for word in calls)
+
+
 def test_sketches_estimate_likeness(spark):
     words = prose(7, 3000).split()
     a, b = " ".join(words[:2000]), " ".join(words[1000:])
